@@ -74,7 +74,7 @@ class NumericAttributes:
 def parse_number(value: Column) -> Column:
     """Trimmed value as a double when it is an unsigned decimal, else 0."""
     v = text.strip_space(value)
-    return F.when(v.rlike(NUMBER), F.try_cast(v, "double")).otherwise(vectors.zero())
+    return F.when(v.rlike(NUMBER), v.try_cast("double")).otherwise(vectors.zero())
 
 
 def values_vector(attr_map: Column, keys) -> Column:
