@@ -152,15 +152,19 @@ class FeaturePipeline:
     def _uses(self, *names) -> bool:
         return any(f.name in names for f in self.features)
 
-    def fit(self, train_pairs: DataFrame, attributes: DataFrame) -> Fitted:
-        """Fit the vocabulary on the attribute rows and the numeric statistics on the
-        sides of ``train_pairs``; only what the features need."""
+    def fit(self, train_pairs: DataFrame, attributes: DataFrame,
+            corpus: DataFrame | None = None) -> Fitted:
+        """Fit what the features need: the vocabulary and the numeric-key list on
+        ``corpus`` (attribute rows; default ``attributes``), and the numeric statistics
+        over the sides of ``train_pairs``."""
         fitted = Fitted(encoder=self.make_encoder, encoder_dim=self.encoder_dim)
+        corpus = attributes if corpus is None else corpus
         if "tfidf" in self.needs:
-            docs = items.attribute_rows(attributes).select("text")
+            docs = items.combined_text(corpus).select("text")
             fitted.vocabulary = _materialize(tfidf.fit_vocabulary(docs, self.max_terms))
         if "numeric" in self.needs:
-            fitted.numeric = numeric.fit(train_pairs, attributes, exclude_key=self.article_key)
+            fitted.numeric = numeric.fit(train_pairs, attributes, discover_from=corpus,
+                                         exclude_key=self.article_key)
         return fitted
 
     def listing_table(self, fitted: Fitted, attributes: DataFrame | None = None,

@@ -36,16 +36,18 @@ def attribute_rows(attributes: DataFrame, article_key: str = ARTICLE_KEY) -> Dat
     """One row per ``listing_attributes`` row with everything the pair features need.
 
     ``attr_row`` tells repeated rows of one listing apart; it is assigned from the scan
-    order, which is fixed for a given set of files.
+    order, which is fixed for a given set of files.  Columns other than the two JSON
+    texts are carried through.
     """
+    carried = [c for c in attributes.columns if c not in ("item_id", "categories", "attributes")]
     parsed = attributes.select(
-        "item_id",
+        "item_id", *carried,
         F.monotonically_increasing_id().alias("attr_row"),
         json_maps.parse_categories(F.col("categories")).alias("cat_map"),
         json_maps.parse_attributes(F.col("attributes")).alias("attr_map"),
     )
     return parsed.select(
-        "item_id", "attr_row", "cat_map", "attr_map",
+        "item_id", *carried, "attr_row", "cat_map", "attr_map",
         cleaned_values(F.col("attr_map")).alias("clean_map"),
         article(F.col("attr_map"), article_key).alias("article"),
         json_maps.combined_text(F.col("cat_map"), F.col("attr_map")).alias("text"),

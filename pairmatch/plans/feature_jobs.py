@@ -181,3 +181,36 @@ def encoded_attribute_concat(spark, tables_dir):
 
 def name_cosine_feature():
     return similarity.name_cosine()
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the vector features.
+
+_COSINE = """CASE WHEN {a} IS NULL OR {b} IS NULL OR len({a}) <> len({b}) THEN 0.0
+     WHEN list_dot_product({a}::DOUBLE[], {a}::DOUBLE[]) = 0
+       OR list_dot_product({b}::DOUBLE[], {b}::DOUBLE[]) = 0 THEN 0.0
+     ELSE list_dot_product({a}::DOUBLE[], {b}::DOUBLE[])
+          / (sqrt(list_dot_product({a}::DOUBLE[], {a}::DOUBLE[]))
+             * sqrt(list_dot_product({b}::DOUBLE[], {b}::DOUBLE[]))) END"""
+
+NAME_VECTOR_COSINE_SQL = """
+WITH p AS (SELECT DISTINCT left_id, right_id FROM listing_pairs)
+SELECT p.left_id, p.right_id, """ + _COSINE.format(a="l.name_vec", b="r.name_vec") + """ AS name_cos
+FROM p LEFT JOIN listing_text l ON l.item_id = p.left_id
+LEFT JOIN listing_text r ON r.item_id = p.right_id
+"""
+
+IMAGE_COSINES_SQL = """
+WITH p AS (SELECT DISTINCT left_id, right_id FROM listing_pairs),
+j AS (SELECT p.left_id, p.right_id, l.main_image[1] AS lm, r.main_image[1] AS rm,
+             coalesce(l.extra_images, []::FLOAT[][]) AS le,
+             coalesce(r.extra_images, []::FLOAT[][]) AS re
+      FROM p LEFT JOIN listing_images l ON l.item_id = p.left_id
+      LEFT JOIN listing_images r ON r.item_id = p.right_id),
+c AS (SELECT *, """ + _COSINE.format(a="lm", b="rm") + """ AS main_image_cos FROM j)
+SELECT left_id, right_id, main_image_cos,
+       CASE WHEN len(le) > 0 AND len(re) > 0
+            THEN list_max(flatten(list_transform(le, lambda x: list_transform(re, lambda y: """ \
+    + _COSINE.format(a="x", b="y") + """))))
+            ELSE main_image_cos END AS extra_image_cos
+FROM c
+"""
