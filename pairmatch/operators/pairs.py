@@ -16,9 +16,12 @@ PAIR_KEY = ["left_id", "right_id"]
 SIDES = {"left": ("left_id", "l_"), "right": ("right_id", "r_")}
 
 # A key is hot when it holds more than one bucket of rows.  The bucket is 1/1000 of all
-# rows, but never more than ``MAX_BUCKET_ROWS``, so there are at most
-# max(1000, rows / MAX_BUCKET_ROWS) hot keys: a proven bound on the broadcast table.
+# rows, kept between ``MIN_BUCKET_ROWS`` (one task handles that many rows easily, and
+# small inputs need no salting) and ``MAX_BUCKET_ROWS``.  So there are at most
+# max(1000, rows / MAX_BUCKET_ROWS) hot keys -- a proven bound on the broadcast key
+# table -- and the listing rows copied for salting number at most twice that.
 HOT_SHARE_DIVISOR = 1000
+MIN_BUCKET_ROWS = 10_000
 MAX_BUCKET_ROWS = 2_000_000
 
 
@@ -40,11 +43,12 @@ def prune_items(items: DataFrame, pairs: DataFrame) -> DataFrame:
 
 def hot_keys(df: DataFrame, key: str,
              share_divisor: int = HOT_SHARE_DIVISOR,
-             max_bucket_rows: int = MAX_BUCKET_ROWS) -> DataFrame:
+             max_bucket_rows: int = MAX_BUCKET_ROWS,
+             min_bucket_rows: int = MIN_BUCKET_ROWS) -> DataFrame:
     """Keys of ``df`` holding more than one bucket of rows, with their salt count."""
     total = df.select(F.count(F.lit(1))).scalar()
-    bucket = F.greatest(F.lit(1), F.least(F.lit(max_bucket_rows),
-                                          F.floor(total / share_divisor)))
+    bucket = F.greatest(F.lit(max(1, min_bucket_rows)), F.least(
+        F.lit(max_bucket_rows), F.floor(total / share_divisor)))
     counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
     return (counts.where(F.col("_rows") > bucket)
             .select(key, F.ceil(F.col("_rows") / bucket).cast("int").alias("_salts")))
@@ -52,7 +56,8 @@ def hot_keys(df: DataFrame, key: str,
 
 def attach(pairs: DataFrame, items: DataFrame, side: str,
            share_divisor: int = HOT_SHARE_DIVISOR,
-           max_bucket_rows: int = MAX_BUCKET_ROWS) -> DataFrame:
+           max_bucket_rows: int = MAX_BUCKET_ROWS,
+           min_bucket_rows: int = MIN_BUCKET_ROWS) -> DataFrame:
     """Left-join listing columns to one side of every pair, prefixed ``l_`` or ``r_``.
 
     Pairs whose listing is unknown keep nulls; a listing with several rows multiplies the
@@ -60,7 +65,7 @@ def attach(pairs: DataFrame, items: DataFrame, side: str,
     """
     key, prefix = SIDES[side]
     other = SIDES["right" if side == "left" else "left"][0]
-    hot = F.broadcast(hot_keys(pairs, key, share_divisor, max_bucket_rows))
+    hot = F.broadcast(hot_keys(pairs, key, share_divisor, max_bucket_rows, min_bucket_rows))
     salted_pairs = (pairs.join(hot, key, "left")
                     .withColumn("_salt", F.when(F.col("_salts").isNull(), F.lit(0))
                                 .otherwise(F.pmod(F.xxhash64(other), F.col("_salts")).cast("int")))
