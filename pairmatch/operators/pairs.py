@@ -41,39 +41,55 @@ def prune_items(items: DataFrame, pairs: DataFrame) -> DataFrame:
     return items.join(pair_item_ids(pairs), "item_id", "left_semi")
 
 
-def hot_keys(df: DataFrame, key: str,
+def hot_keys(df: DataFrame, key: str = None,
              share_divisor: int = HOT_SHARE_DIVISOR,
              max_bucket_rows: int = MAX_BUCKET_ROWS,
              min_bucket_rows: int = MIN_BUCKET_ROWS) -> DataFrame:
-    """Keys of ``df`` holding more than one bucket of rows, with their salt count."""
+    """Hot ids of the pairs with their salt count: ``side, id, _salts``.
+
+    One aggregate counts rows per (side, id) for both sides at once (partial counts are
+    combined before the shuffle, so a hot id costs nothing extra here).  With ``key``
+    given, only that side is returned, as ``key, _salts``.
+    """
     total = df.select(F.count(F.lit(1))).scalar()
     bucket = F.greatest(F.lit(max(1, min_bucket_rows)), F.least(
         F.lit(max_bucket_rows), F.floor(total / share_divisor)))
-    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
-    return (counts.where(F.col("_rows") > bucket)
-            .select(key, F.ceil(F.col("_rows") / bucket).cast("int").alias("_salts")))
-
-
-def attach(pairs: DataFrame, items: DataFrame, side: str,
+    sides = df.select(F.explode(F.array(
+        F.struct(F.lit("left").alias("side"), F.col("left_id").alias("id")),
+        F.struct(F.lit("right").alias("side"), F.col("right_id").alias("id")))).alias("s"))
+    counts = sides.groupBy("s.side", "s.id").agg(F.count(F.lit(1)).alias("_rows"))
+    hot = (counts.where(F.col("_rows") > bucket)
+           .select("side", "id", F.ceil(F.col("_rows") / bucket).cast("int").alias("_salts")))
+    if key is None:
+        return hot
+    side = "left" if key == "left_id" else "right"
+    return hot.where(F.col("side") == side).select(F.col("id").alias(key), "_salts")
+
+
+def attach(pairs: DataFrame, items: DataFrame, side: str, hot: DataFrame | None = None,
            share_divisor: int = HOT_SHARE_DIVISOR,
            max_bucket_rows: int = MAX_BUCKET_ROWS,
            min_bucket_rows: int = MIN_BUCKET_ROWS) -> DataFrame:
     """Left-join listing columns to one side of every pair, prefixed ``l_`` or ``r_``.
 
     Pairs whose listing is unknown keep nulls; a listing with several rows multiplies the
-    pair, as a plain join would.  Hot ids are salted as described in the module docstring.
+    pair, as a plain join would.  Hot ids are salted as described in the module docstring;
+    ``hot`` is the output of ``hot_keys`` over the original pairs (computed if omitted).
     """
     key, prefix = SIDES[side]
     other = SIDES["right" if side == "left" else "left"][0]
-    hot = F.broadcast(hot_keys(pairs, key, share_divisor, max_bucket_rows, min_bucket_rows))
-    salted_pairs = (pairs.join(hot, key, "left")
+    if hot is None:
+        hot = hot_keys(pairs, None, share_divisor, max_bucket_rows, min_bucket_rows)
+    hot_side = F.broadcast(hot.where(F.col("side") == side)
+                           .select(F.col("id").alias(key), "_salts"))
+    salted_pairs = (pairs.join(hot_side, key, "left")
                     .withColumn("_salt", F.when(F.col("_salts").isNull(), F.lit(0))
                                 .otherwise(F.pmod(F.xxhash64(other), F.col("_salts")).cast("int")))
                     .drop("_salts"))
     item_cols = [c for c in items.columns if c != "item_id"]
     salted_items = (items.select(F.col("item_id").alias(key),
                                  *[F.col(c).alias(prefix + c) for c in item_cols])
-                    .join(hot, key, "left")
+                    .join(hot_side, key, "left")
                     .withColumn("_salt", F.explode(F.sequence(
                         F.lit(0), F.coalesce(F.col("_salts"), F.lit(1)) - 1)))
                     .drop("_salts"))
@@ -81,8 +97,12 @@ def attach(pairs: DataFrame, items: DataFrame, side: str,
 
 
 def enrich(pairs: DataFrame, items: DataFrame, **kw) -> DataFrame:
-    """Attach ``items`` to both sides of every pair (``l_*`` then ``r_*`` columns)."""
-    return attach(attach(pairs, items, "left", **kw), items, "right", **kw)
+    """Attach ``items`` to both sides of every pair (``l_*`` then ``r_*`` columns).
+
+    Hot ids of both sides are found once, on the pairs as given.
+    """
+    hot = hot_keys(pairs, None, **kw)
+    return attach(attach(pairs, items, "left", hot, **kw), items, "right", hot, **kw)
 
 
 def join_listing_tables(*tables: DataFrame) -> DataFrame:
