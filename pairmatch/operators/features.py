@@ -168,11 +168,25 @@ class FeaturePipeline:
         return fitted
 
     def listing_table(self, fitted: Fitted, attributes: DataFrame | None = None,
-                      text: DataFrame | None = None, images: DataFrame | None = None) -> DataFrame:
-        """One row per listing (and per combination of its rows) with prepared columns."""
+                      text: DataFrame | None = None, images: DataFrame | None = None,
+                      keep_raw: bool = False) -> DataFrame:
+        """One row per listing (and per combination of its rows) with prepared columns.
+
+        With ``keep_raw`` the stored columns of all three tables are kept as well
+        (``categories``, ``attributes``, ``name``, ``description``, ``name_vec``,
+        ``main_image``, ``extra_images`` with null extras as an empty list) together with
+        ``attr_key``, a hash of the attribute row, so enriched pairs can be stored and
+        later features computed from them.
+        """
         parts = []
         needs = self.needs
-        if ATTRIBUTES in self.tables:
+        if keep_raw:
+            attributes = attributes.select(
+                "item_id", "categories", "attributes",
+                F.xxhash64("categories", "attributes").alias("attr_key"),
+                F.col("categories").alias("raw_categories"),
+                F.col("attributes").alias("raw_attributes"))
+        if ATTRIBUTES in self.tables or keep_raw:
             rows = items.attribute_rows(attributes, self.article_key)
             if "tfidf" in needs:
                 rows = tfidf.with_weights(rows, fitted.vocabulary, "attr_row")
@@ -181,16 +195,20 @@ class FeaturePipeline:
                     F.col("attr_map"), list(fitted.numeric.keys)))
             if self._uses("encoded_text_cos", "encoded_attribute_concat"):
                 rows = encoding.encode(rows, "text", "text_enc", fitted.encoder, fitted.encoder_dim)
+            if keep_raw:
+                rows = (rows.withColumnRenamed("raw_categories", "categories")
+                        .withColumnRenamed("raw_attributes", "attributes"))
             parts.append(rows.drop("text"))
-        if TEXT in self.tables:
+        if TEXT in self.tables or keep_raw:
             t = items.text_rows(text)
             if self._uses("encoded_name_cos", "encoded_description_cos", "encoded_text_concat"):
                 t = encoding.encode(t, "name", "name_enc", fitted.encoder, fitted.encoder_dim)
                 t = encoding.encode(t, "description_or_name", "desc_enc", fitted.encoder,
                                     fitted.encoder_dim)
-            parts.append(t.drop("name", "description", "description_or_name"))
-        if IMAGES in self.tables:
-            parts.append(items.image_rows(images))
+            parts.append(t.drop("description_or_name") if keep_raw
+                         else t.drop("name", "description", "description_or_name"))
+        if IMAGES in self.tables or keep_raw:
+            parts.append(items.image_rows(images, keep_raw))
         return pairs.join_listing_tables(*parts)
 
     def transform(self, pair_rows: DataFrame, listings: DataFrame, fitted: Fitted,

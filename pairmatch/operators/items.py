@@ -63,12 +63,16 @@ def text_rows(listing_text: DataFrame) -> DataFrame:
     )
 
 
-def image_rows(listing_images: DataFrame) -> DataFrame:
-    """First main-image vector, extras (null as empty) and their norms per listing."""
+def image_rows(listing_images: DataFrame, keep_raw: bool = False) -> DataFrame:
+    """First main-image vector, extras (null as empty) and their norms per listing.
+
+    With ``keep_raw`` the stored ``main_image`` and ``extra_images`` (null as empty) are
+    kept too."""
     main = F.try_element_at(F.col("main_image"), F.lit(1))
     extras = F.coalesce(F.col("extra_images"), F.array().cast("array<array<float>>"))
+    raw = [F.col("main_image"), extras.alias("extra_images")] if keep_raw else []
     return listing_images.select(
-        "item_id",
+        "item_id", *raw,
         main.alias("main_vec"),
         vectors.norm(main).alias("main_norm"),
         extras.alias("extras"),
