@@ -46,3 +46,15 @@ def test_append_features_keeps_cache_rows(spark, small_catalog):
             "left_id", "right_id", F.round(name, 9).alias("v")).distinct()
         assert got.exceptAll(want).count() == 0
         assert want.exceptAll(got).count() == 0
+
+
+def test_tuning_picks_one_best_and_saves_trials(spark, small_catalog):
+    from pairmatch.plans import model_jobs
+    grid = [dict(depth=2, iterations=3, learning_rate=0.3),
+            dict(depth=3, iterations=3, learning_rate=0.1)]
+    trials = model_jobs.tune_boosted_matcher(spark, small_catalog, param_sets=grid).collect()
+    assert len(trials) == 2
+    assert sum(r["is_best"] for r in trials) == 1
+    best = [r for r in trials if r["is_best"]][0]
+    assert best["mean_score"] == max(r["mean_score"] for r in trials)
+    assert all(0.0 <= r["mean_score"] <= 1.0 for r in trials)
