@@ -12,18 +12,21 @@ from pyspark.sql import functions as F
 
 RAW_MAP = "map<string,string>"
 STRING_LIST = "array<string>"
+ENTRY_LIST = "array<struct<key:string,value:string>>"
 
 
 def _first_position_last_value(raw: Column) -> Column:
-    """Entries of a raw map with repeated keys collapsed: first position, last value."""
-    entries = F.map_entries(raw)
-    return F.transform(
-        F.array_distinct(F.map_keys(raw)),
-        lambda k: F.struct(
-            k.alias("key"),
-            F.element_at(F.filter(entries, lambda e: e["key"] == k), -1)["value"].alias("value"),
-        ),
-    )
+    """Entries of a raw map with repeated keys collapsed: first position, last value.
+
+    One pass over the entries; the lambdas see only the running list and the current
+    entry, so the parsed map is not recomputed per key.
+    """
+    def put(acc: Column, e: Column) -> Column:
+        seen = F.exists(acc, lambda x: x["key"] == e["key"])
+        replaced = F.transform(acc, lambda x: F.when(x["key"] == e["key"], e).otherwise(x))
+        return F.when(seen, replaced).otherwise(F.concat(acc, F.array(e)))
+
+    return F.aggregate(F.map_entries(raw), F.array().cast(ENTRY_LIST), put)
 
 
 def parse_categories(col: Column) -> Column:

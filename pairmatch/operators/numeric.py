@@ -93,9 +93,12 @@ def attribute_list(discovered: DataFrame) -> list:
 
 def extract(attributes: DataFrame, keys) -> DataFrame:
     """One row per listing row and listed attribute: ``item_id, attribute, slot, value``."""
-    values = values_vector(json_maps.parse_attributes(F.col("attributes")), keys)
+    # The map is parsed in its own projection: inside the per-key lambda a parse would
+    # run once per key.
+    parsed = attributes.select("item_id", json_maps.parse_attributes(F.col("attributes")).alias("m"))
+    values = values_vector(F.col("m"), keys)
     key_array = F.array(*[F.lit(k) for k in keys]) if keys else F.array().cast("array<string>")
-    return (attributes.select("item_id", F.arrays_zip(key_array.alias("attribute"),
+    return (parsed.select("item_id", F.arrays_zip(key_array.alias("attribute"),
                                                      values.alias("value")).alias("z"))
             .select("item_id", F.posexplode("z").alias("slot", "kv"))
             .select("item_id", F.col("kv.attribute").alias("attribute"),
@@ -115,8 +118,8 @@ def standardize(pairs: DataFrame, attributes: DataFrame, keys) -> DataFrame:
     if width == 0:
         return spark.createDataFrame(
             [], "attribute string, slot int, mean double, std double, scale double")
-    rows = attributes.select(
-        "item_id", values_vector(json_maps.parse_attributes(F.col("attributes")), keys).alias("x"))
+    rows = (attributes.select("item_id", json_maps.parse_attributes(F.col("attributes")).alias("m"))
+            .select("item_id", values_vector(F.col("m"), keys).alias("x")))
     weighted = (side_weights(pairs).join(rows, "item_id", "left")
                 .select("sides", F.coalesce("x", vectors.zeros(width)).alias("x")))
     long = weighted.select("sides", F.posexplode("x").alias("slot", "v"))
