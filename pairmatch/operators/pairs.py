@@ -96,12 +96,30 @@ def attach(pairs: DataFrame, items: DataFrame, side: str, hot: DataFrame | None
     return salted_pairs.join(salted_items, [key, "_salt"], "left").drop("_salt")
 
 
+def hot_key_table(pairs: DataFrame, share_divisor: int = HOT_SHARE_DIVISOR,
+                  max_bucket_rows: int = MAX_BUCKET_ROWS,
+                  min_bucket_rows: int = MIN_BUCKET_ROWS) -> DataFrame:
+    """``hot_keys`` of both sides computed once and kept as a small local table.
+
+    Its size is bounded (see the module constants): each side has at most
+    ``max(share_divisor, rows / max_bucket_rows)`` hot ids, which is checked here.
+    """
+    spark = pairs.sparkSession
+    total = pairs.count()
+    limit = 2 * max(share_divisor, -(-total // max_bucket_rows)) + 2
+    rows = hot_keys(pairs, None, share_divisor, max_bucket_rows, min_bucket_rows) \
+        .limit(limit + 1).collect()
+    if len(rows) > limit:
+        raise RuntimeError(f"more than {limit} hot ids; the bucket bound is violated")
+    return spark.createDataFrame(rows, "side string, id bigint, _salts int")
+
+
 def enrich(pairs: DataFrame, items: DataFrame, **kw) -> DataFrame:
     """Attach ``items`` to both sides of every pair (``l_*`` then ``r_*`` columns).
 
-    Hot ids of both sides are found once, on the pairs as given.
+    Hot ids of both sides are found once, on the pairs as given, and broadcast.
     """
-    hot = hot_keys(pairs, None, **kw)
+    hot = hot_key_table(pairs, **kw)
     return attach(attach(pairs, items, "left", hot, **kw), items, "right", hot, **kw)
 
 

@@ -22,7 +22,8 @@ def pair_features(spark: SparkSession, tables_dir: str, names, distinct: bool =
     cat = Catalog(spark, tables_dir)
     pipe = FeaturePipeline(names)
     fitted = pipe.fit(cat.pairs, cat.attributes)
-    listings = pipe.listing_table(fitted, cat.attributes, cat.text, cat.images)
+    listings = files.stored(pipe.listing_table(fitted, cat.attributes, cat.text, cat.images),
+                            run_dir(spark, "listings"))
     pair_rows = pairs.distinct_pairs(cat.pairs) if distinct else cat.pairs
     return pipe.transform(pair_rows, listings, fitted, keep=keep)
 

@@ -28,6 +28,17 @@ def write_parquet(df: DataFrame, path: str, partition_by=None, mode: str = "over
     w.parquet(path)
 
 
+def stored(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as Parquet at ``path`` and return the table read back.
+
+    Used for intermediate tables that a plan reads more than once (such as the prepared
+    listings, joined to both sides of the pairs): they are computed once, and later
+    stages restart from the stored files instead of recomputing their lineage.
+    """
+    write_parquet(df, path)
+    return df.sparkSession.read.parquet(path)
+
+
 def write_partitions(df: DataFrame, path: str, partition_by) -> None:
     """Overwrite only the partitions present in ``df``; other partitions stay."""
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
