@@ -215,3 +215,120 @@ SELECT left_id, right_id, main_image_cos,
             ELSE main_image_cos END AS extra_image_cos
 FROM c
 """
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the feature jobs that
+# plain SQL can state.  A repeated JSON key keeps its last value, so the article is read
+# at the last position of its key.
+
+ARTICLE_OF_ROW = """
+CASE WHEN list_position(list_reverse(json_keys(attributes)), 'Артикул') IS NULL THEN 'undef'
+     ELSE coalesce(lower(CASE json_type(v) WHEN 'ARRAY' THEN json_extract_string(v, '$[0]')
+                                           WHEN 'NULL' THEN NULL
+                                           WHEN 'VARCHAR' THEN json_extract_string(v, '$')
+                                           ELSE v::VARCHAR END), 'undef')
+END
+"""
+
+LISTING_ARTICLES_SQL = f"""
+WITH a AS (
+  SELECT item_id, attributes,
+         json_extract(attributes, '$.*')[len(json_keys(attributes)) + 1
+           - list_position(list_reverse(json_keys(attributes)), 'Артикул')] AS v
+  FROM listing_attributes)
+SELECT item_id, {ARTICLE_OF_ROW} AS article FROM a
+"""
+
+PAIR_SIDES_SQL = """
+WITH p AS (SELECT DISTINCT left_id, right_id FROM listing_pairs)
+SELECT p.left_id, p.right_id,
+       l.categories AS lc, r.categories AS rc, l.attributes AS la, r.attributes AS ra
+FROM p
+LEFT JOIN listing_attributes l ON l.item_id = p.left_id
+LEFT JOIN listing_attributes r ON r.item_id = p.right_id
+"""
+
+ARTICLE_MATCH_SQL = f"""
+WITH s AS ({PAIR_SIDES_SQL}),
+a AS (
+  SELECT left_id, right_id,
+    (SELECT {ARTICLE_OF_ROW} FROM (SELECT la AS attributes,
+        json_extract(la, '$.*')[len(json_keys(la)) + 1
+          - list_position(list_reverse(json_keys(la)), 'Артикул')] AS v)) AS l_article,
+    (SELECT {ARTICLE_OF_ROW} FROM (SELECT ra AS attributes,
+        json_extract(ra, '$.*')[len(json_keys(ra)) + 1
+          - list_position(list_reverse(json_keys(ra)), 'Артикул')] AS v)) AS r_article
+  FROM s)
+SELECT left_id, right_id,
+       CASE WHEN l_article = r_article AND l_article <> 'undef' THEN 1 ELSE 0 END AS article_match
+FROM a
+"""
+
+CATEGORY_SIMILARITY_SQL = f"""
+WITH s AS ({PAIR_SIDES_SQL})
+SELECT left_id, right_id,
+       CASE WHEN coalesce(len(json_keys(lc)), 0) = 0 THEN 0.0
+            ELSE len(list_filter(json_keys(lc), lambda k:
+                   json_extract_string(rc, '$."' || k || '"')
+                   = json_extract_string(lc, '$."' || k || '"')))::DOUBLE
+                 / len(json_keys(lc)) END AS category_sim
+FROM s
+"""
+
+ATTRIBUTE_KEY_OVERLAP_SQL = f"""
+WITH s AS ({PAIR_SIDES_SQL}),
+k AS (
+  SELECT left_id, right_id, ra,
+         list_distinct(coalesce(json_keys(la), [])) AS lk,
+         list_distinct(coalesce(json_keys(ra), [])) AS rk
+  FROM s)
+SELECT left_id, right_id,
+       CASE WHEN len(list_distinct(list_concat(lk, rk))) = 0 THEN 0.0
+            ELSE len(list_filter(lk, lambda x:
+                   CASE json_type(json_extract(ra, '$."' || x || '"'))
+                        WHEN 'ARRAY' THEN json_array_length(json_extract(ra, '$."' || x || '"')) > 0
+                        WHEN 'NULL' THEN false
+                        ELSE json_extract(ra, '$."' || x || '"') IS NOT NULL END))::DOUBLE
+                 / len(list_distinct(list_concat(lk, rk))) END AS key_overlap
+FROM k
+"""
+
+# Tokens of each listing_attributes row's combined text.  Tokens never span two values,
+# so each category value and each attribute value (a repeated key counts once, with its
+# last value) is tokenised on its own.
+DOCUMENT_TOKENS_SQL = r"""
+WITH d AS (
+  SELECT row_number() OVER () AS doc, categories, attributes,
+         json_keys(attributes) AS ak, json_extract(attributes, '$.*') AS av
+  FROM listing_attributes),
+vals AS (
+  SELECT doc,
+         list_concat(
+           coalesce(json_extract_string(categories, '$.*'), []),
+           flatten(coalesce(list_transform(
+             list_filter(list_zip(ak, av, range(1, len(ak) + 1)), lambda e:
+               len(ak) + 1 - list_position(list_reverse(ak), e[1]) = e[3]),
+             lambda e: CASE json_type(e[2])
+                         WHEN 'ARRAY' THEN json_extract_string(e[2], '$[*]')
+                         WHEN 'NULL' THEN []::VARCHAR[]
+                         WHEN 'VARCHAR' THEN [json_extract_string(e[2], '$')]
+                         ELSE [e[2]::VARCHAR] END), []))) AS vs
+  FROM d)
+SELECT doc, unnest(regexp_extract_all(lower(v), '[\p{L}\p{N}_]{2,}')) AS term
+FROM (SELECT doc, unnest(vs) AS v FROM vals)
+"""
+
+TOP_TERMS_SQL = f"""
+WITH t AS ({DOCUMENT_TOKENS_SQL}),
+s AS (SELECT term, count(*) AS tf FROM t GROUP BY term)
+SELECT CAST(row_number() OVER (ORDER BY tf DESC, term) AS INTEGER) AS rank, term, tf
+FROM s ORDER BY tf DESC, term LIMIT 3000
+"""
+
+TFIDF_VOCABULARY_SQL = f"""
+WITH t AS ({DOCUMENT_TOKENS_SQL}),
+s AS (SELECT term, count(*) AS tf, count(DISTINCT doc) AS df FROM t GROUP BY term),
+n AS (SELECT count(*) AS n FROM listing_attributes),
+top AS (SELECT * FROM s ORDER BY tf DESC, term LIMIT 3000)
+SELECT term, tf, df, ln((1 + n) / (1 + df)) + 1 AS idf FROM top, n
+"""
