@@ -332,3 +332,69 @@ n AS (SELECT count(*) AS n FROM listing_attributes),
 top AS (SELECT * FROM s ORDER BY tf DESC, term LIMIT 3000)
 SELECT term, tf, df, ln((1 + n) / (1 + df)) + 1 AS idf FROM top, n
 """
+
+# Numeric attributes.  Each row's attribute entries with their untrimmed first value;
+# a repeated key keeps its first position and last value.
+FIRST_VALUES_SQL = """
+WITH d AS (
+  SELECT item_id, attributes, json_keys(attributes) AS ak, json_extract(attributes, '$.*') AS av
+  FROM listing_attributes WHERE json_valid(attributes) AND json_type(attributes) = 'OBJECT'),
+k AS (SELECT *, unnest(range(1, len(ak) + 1)) AS i FROM d)
+SELECT item_id, attributes, i AS key_pos, ak[i] AS attribute,
+       CASE json_type(v) WHEN 'ARRAY' THEN json_extract_string(v, '$[0]')
+                         WHEN 'VARCHAR' THEN json_extract_string(v, '$')
+                         WHEN 'NULL' THEN NULL
+                         ELSE v::VARCHAR END AS first
+FROM (SELECT *, av[len(ak) + 1 - list_position(list_reverse(ak), ak[i])] AS v FROM k)
+WHERE list_position(ak, ak[i]) = i
+"""
+
+NUMERIC_ATTRIBUTES_SQL = rf"""
+WITH f AS (
+  SELECT *, regexp_full_match(first, '[0-9]+(\.[0-9]+)?') AS numeric
+  FROM ({FIRST_VALUES_SQL}) WHERE attribute <> 'Артикул' AND first IS NOT NULL),
+g AS (
+  SELECT attribute, count(*) FILTER (WHERE numeric) AS cnt,
+         min({{'o': item_id, 't': attributes, 'p': key_pos}}) FILTER (WHERE numeric) AS first_num,
+         max({{'o': item_id, 't': attributes}}) FILTER (WHERE NOT numeric) AS last_other
+  FROM f GROUP BY attribute)
+SELECT attribute, cnt,
+       CAST(row_number() OVER (ORDER BY first_num, attribute) - 1 AS INTEGER) AS slot
+FROM g
+WHERE cnt > 0
+  AND (last_other IS NULL OR last_other < {{'o': first_num.o, 't': first_num.t}})
+"""
+
+NUMERIC_VALUES_SQL = rf"""
+WITH disc AS ({NUMERIC_ATTRIBUTES_SQL}),
+rows AS (SELECT row_number() OVER () AS doc, item_id, attributes FROM listing_attributes),
+fv AS (
+  SELECT r.doc, f.attribute,
+         regexp_replace(f.first, '^\s+|\s+$', '', 'g') AS v
+  FROM rows r JOIN ({FIRST_VALUES_SQL}) f
+    ON f.item_id = r.item_id AND f.attributes = r.attributes)
+SELECT r.item_id, d.attribute, d.slot,
+       CASE WHEN regexp_full_match(fv.v, '[0-9]+(\.[0-9]+)?') THEN fv.v::DOUBLE ELSE 0.0 END AS value
+FROM rows r CROSS JOIN disc d
+LEFT JOIN (SELECT DISTINCT doc, attribute, v FROM fv) fv
+  ON fv.doc = r.doc AND fv.attribute = d.attribute
+"""
+
+NUMERIC_STATISTICS_SQL = f"""
+WITH x AS ({NUMERIC_VALUES_SQL}),
+disc AS ({NUMERIC_ATTRIBUTES_SQL}),
+sides AS (
+  SELECT item_id, count(*) AS sides
+  FROM (SELECT left_id AS item_id FROM listing_pairs UNION ALL SELECT right_id FROM listing_pairs)
+  GROUP BY item_id),
+pop AS (
+  SELECT s.sides, d.attribute, d.slot, coalesce(x.value, 0.0) AS v
+  FROM sides s CROSS JOIN disc d
+  LEFT JOIN x ON x.item_id = s.item_id AND x.attribute = d.attribute),
+m AS (SELECT attribute, slot, sum(sides * v) / sum(sides) AS mean FROM pop GROUP BY attribute, slot),
+s AS (
+  SELECT pop.attribute, pop.slot, m.mean,
+         sqrt(sum(pop.sides * (pop.v - m.mean) * (pop.v - m.mean)) / sum(pop.sides)) AS std
+  FROM pop JOIN m USING (attribute, slot) GROUP BY pop.attribute, pop.slot, m.mean)
+SELECT attribute, slot, mean, std, CASE WHEN std = 0 THEN 1.0 ELSE std END AS scale FROM s
+"""
