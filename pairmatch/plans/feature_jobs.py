@@ -365,7 +365,7 @@ WHERE cnt > 0
   AND (last_other IS NULL OR last_other < {{'o': first_num.o, 't': first_num.t}})
 """
 
-NUMERIC_VALUES_SQL = rf"""
+NUMERIC_ROW_VALUES_SQL = rf"""
 WITH disc AS ({NUMERIC_ATTRIBUTES_SQL}),
 rows AS (SELECT row_number() OVER () AS doc, item_id, attributes FROM listing_attributes),
 fv AS (
@@ -373,13 +373,17 @@ fv AS (
          regexp_replace(f.first, '^\s+|\s+$', '', 'g') AS v
   FROM rows r JOIN ({FIRST_VALUES_SQL}) f
     ON f.item_id = r.item_id AND f.attributes = r.attributes)
-SELECT r.item_id, d.attribute, d.slot,
+SELECT r.doc, r.item_id, d.attribute, d.slot,
        CASE WHEN regexp_full_match(fv.v, '[0-9]+(\.[0-9]+)?') THEN fv.v::DOUBLE ELSE 0.0 END AS value
 FROM rows r CROSS JOIN disc d
 LEFT JOIN (SELECT DISTINCT doc, attribute, v FROM fv) fv
   ON fv.doc = r.doc AND fv.attribute = d.attribute
 """
 
+NUMERIC_VALUES_SQL = f"""
+SELECT item_id, attribute, slot, value FROM ({NUMERIC_ROW_VALUES_SQL})
+"""
+
 NUMERIC_STATISTICS_SQL = f"""
 WITH x AS ({NUMERIC_VALUES_SQL}),
 disc AS ({NUMERIC_ATTRIBUTES_SQL}),
@@ -398,3 +402,38 @@ s AS (
   FROM pop JOIN m USING (attribute, slot) GROUP BY pop.attribute, pop.slot, m.mean)
 SELECT attribute, slot, mean, std, CASE WHEN std = 0 THEN 1.0 ELSE std END AS scale FROM s
 """
+
+# Standardised vector of each attribute row (slot order) and of an unknown listing.
+NUMERIC_PAIR_VECTORS_SQL = f"""
+WITH st AS ({NUMERIC_STATISTICS_SQL}),
+rv AS ({NUMERIC_ROW_VALUES_SQL}),
+vec AS (
+  SELECT rv.doc, rv.item_id, list((rv.value - st.mean) / st.scale ORDER BY rv.slot) AS z
+  FROM rv JOIN st USING (attribute, slot) GROUP BY rv.doc, rv.item_id),
+missing AS (SELECT coalesce(list((0.0 - mean) / scale ORDER BY slot), []) AS z FROM st),
+p AS (SELECT DISTINCT left_id, right_id FROM listing_pairs)
+SELECT p.left_id, p.right_id,
+       coalesce(l.z, (SELECT z FROM missing)) AS lz,
+       coalesce(r.z, (SELECT z FROM missing)) AS rz
+FROM p
+LEFT JOIN vec l ON l.item_id = p.left_id
+LEFT JOIN vec r ON r.item_id = p.right_id
+"""
+
+NUMERIC_COSINE_SQL = f"""
+WITH v AS ({NUMERIC_PAIR_VECTORS_SQL}),
+n AS (
+  SELECT left_id, right_id,
+         list_sum(list_transform(lz, lambda x: x * x)) AS sl,
+         list_sum(list_transform(rz, lambda x: x * x)) AS sr,
+         list_sum(list_transform(list_zip(lz, rz), lambda e: e[1] * e[2])) AS d
+  FROM v)
+SELECT left_id, right_id,
+       CASE WHEN abs(sl) > 1e-12 AND abs(sr) > 1e-12 THEN d / (sqrt(sl) * sqrt(sr))
+            ELSE 0.0 END AS numeric_cos
+FROM n
+"""
+
+NUMERIC_VECTORS_SQL = f"""
+SELECT left_id, right_id, list_concat(lz, rz) AS vec FROM ({NUMERIC_PAIR_VECTORS_SQL})
+"""
