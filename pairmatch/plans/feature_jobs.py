@@ -298,11 +298,11 @@ FROM k
 # last value) is tokenised on its own.
 DOCUMENT_TOKENS_SQL = r"""
 WITH d AS (
-  SELECT row_number() OVER () AS doc, categories, attributes,
+  SELECT row_number() OVER () AS doc, item_id, categories, attributes,
          json_keys(attributes) AS ak, json_extract(attributes, '$.*') AS av
   FROM listing_attributes),
 vals AS (
-  SELECT doc,
+  SELECT doc, item_id,
          list_concat(
            coalesce(json_extract_string(categories, '$.*'), []),
            flatten(coalesce(list_transform(
@@ -314,8 +314,8 @@ vals AS (
                          WHEN 'VARCHAR' THEN [json_extract_string(e[2], '$')]
                          ELSE [e[2]::VARCHAR] END), []))) AS vs
   FROM d)
-SELECT doc, unnest(regexp_extract_all(lower(v), '[\p{L}\p{N}_]{2,}')) AS term
-FROM (SELECT doc, unnest(vs) AS v FROM vals)
+SELECT doc, item_id, unnest(regexp_extract_all(lower(v), '[\p{L}\p{N}_]{2,}')) AS term
+FROM (SELECT doc, item_id, unnest(vs) AS v FROM vals)
 """
 
 TOP_TERMS_SQL = f"""
@@ -437,3 +437,59 @@ FROM n
 NUMERIC_VECTORS_SQL = f"""
 SELECT left_id, right_id, list_concat(lz, rz) AS vec FROM ({NUMERIC_PAIR_VECTORS_SQL})
 """
+
+NAME_VECTOR_CONCAT_SQL = """
+WITH p AS (SELECT DISTINCT left_id, right_id FROM listing_pairs),
+z AS (SELECT list_transform(range(64), lambda i: 0.0) AS zeros)
+SELECT p.left_id, p.right_id,
+       list_concat(coalesce(l.name_vec::DOUBLE[], z.zeros), coalesce(r.name_vec::DOUBLE[], z.zeros)) AS vec
+FROM p CROSS JOIN z
+LEFT JOIN listing_text l ON l.item_id = p.left_id
+LEFT JOIN listing_text r ON r.item_id = p.right_id
+"""
+
+IMAGE_VECTOR_CONCAT_SQL = """
+WITH p AS (SELECT DISTINCT left_id, right_id FROM listing_pairs),
+z AS (SELECT list_transform(range(128), lambda i: 0.0) AS zeros),
+i AS (SELECT item_id, main_image[1]::DOUBLE[] AS main,
+             coalesce(extra_images[1], main_image[1])::DOUBLE[] AS extra
+      FROM listing_images)
+SELECT p.left_id, p.right_id,
+       list_concat(coalesce(l.main, z.zeros), coalesce(r.main, z.zeros),
+                   coalesce(l.extra, z.zeros), coalesce(r.extra, z.zeros)) AS vec
+FROM p CROSS JOIN z
+LEFT JOIN i l ON l.item_id = p.left_id
+LEFT JOIN i r ON r.item_id = p.right_id
+"""
+
+ARTICLE_MATCH_RATE_SQL = ARTICLE_MATCH_SQL.replace(
+    "SELECT DISTINCT left_id, right_id FROM listing_pairs",
+    "SELECT left_id, right_id, target FROM listing_pairs").replace(
+    "SELECT p.left_id, p.right_id,", "SELECT p.left_id, p.right_id, p.target,").replace(
+    "SELECT left_id, right_id,\n    (SELECT", "SELECT left_id, right_id, target,\n    (SELECT").replace(
+    "SELECT left_id, right_id,\n       CASE WHEN l_article",
+    "SELECT target,\n       CASE WHEN l_article")
+ARTICLE_MATCH_RATE_SQL = f"""
+SELECT target, count(*) AS pairs, avg(article_match) AS match_rate
+FROM ({ARTICLE_MATCH_RATE_SQL}) GROUP BY target
+"""
+
+TFIDF_COSINE_SQL = f"""
+WITH t AS ({DOCUMENT_TOKENS_SQL}),
+n AS (SELECT count(*) AS n FROM listing_attributes),
+s AS (SELECT term, count(*) AS tf, count(DISTINCT doc) AS df FROM t GROUP BY term),
+v AS (SELECT term, ln((1 + n) / (1 + df)) + 1 AS idf
+      FROM (SELECT * FROM s ORDER BY tf DESC, term LIMIT 3000), n),
+c AS (SELECT doc, term, count(*) AS cnt FROM t GROUP BY doc, term),
+w0 AS (SELECT c.doc, c.term, c.cnt * v.idf AS x FROM c JOIN v USING (term)),
+w AS (SELECT doc, term, x / sqrt(sum(x * x) OVER (PARTITION BY doc)) AS w FROM w0),
+docs AS (SELECT row_number() OVER () AS doc, item_id FROM listing_attributes),
+p AS (SELECT DISTINCT left_id, right_id FROM listing_pairs),
+sides AS (
+  SELECT p.left_id, p.right_id, l.doc AS ld, r.doc AS rd
+  FROM p LEFT JOIN docs l ON l.item_id = p.left_id LEFT JOIN docs r ON r.item_id = p.right_id),
+dots AS (SELECT a.doc AS ld, b.doc AS rd, sum(a.w * b.w) AS d
+         FROM w a JOIN w b ON a.term = b.term GROUP BY a.doc, b.doc)
+SELECT sides.left_id, sides.right_id, coalesce(dots.d, 0.0) AS tfidf_cos
+FROM sides LEFT JOIN dots ON dots.ld = sides.ld AND dots.rd = sides.rd
+"""
