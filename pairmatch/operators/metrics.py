@@ -1,10 +1,10 @@
 """Ranking metrics of predicted scores against labels, computed as grouped Spark jobs.
 
 Precision-recall points come from cumulative counts over descending scores.  Rows are
-first aggregated per (group, distinct score); those are cut into score ranges
-(``floor(score * 2**bits)``, scores being probabilities), one small table gives each
-range its starting totals, and a window *within* each range finishes the running sums.
-So no window covers a whole group, however large.
+first aggregated per (group, distinct score); those are cut into ``2**bits`` score
+ranges at approximate quantiles of the distinct scores, one small table gives each range
+its starting totals, and a window *within* each range finishes the running sums.  So no
+window covers a whole group, and clustered scores still spread over all ranges.
 
 Definitions (tied scores form one point):
 
@@ -16,6 +16,7 @@ Definitions (tied scores form one point):
 
 from __future__ import annotations
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -39,9 +40,7 @@ def curve_points(scored: DataFrame, group_cols=(), bits: int = RANGE_BITS) -> Da
     per_score = scored.groupBy(*g, "score").agg(
         F.sum(F.col("target").cast("long")).alias("pos"),
         F.count(F.lit(1)).alias("rows"))
-    ranges = 1 << bits
-    with_range = per_score.withColumn(
-        "_r", F.least(F.lit(ranges - 1), F.greatest(F.lit(0), F.floor(F.col("score") * ranges))).cast("int"))
+    with_range = _with_score_range(per_score, 1 << bits)
     per_range = with_range.groupBy(*g, "_r").agg(F.sum("pos").alias("_rp"), F.sum("rows").alias("_rn"))
     higher = Window.partitionBy(*g).orderBy(F.desc("_r")).rowsBetween(
         Window.unboundedPreceding, -1)
@@ -59,6 +58,21 @@ def curve_points(scored: DataFrame, group_cols=(), bits: int = RANGE_BITS) -> Da
                     (F.col("_seen0") + F.sum("rows").over(running)).alias("seen")))
 
 
+def _with_score_range(per_score: DataFrame, ranges: int) -> DataFrame:
+    """Add ``_r``, the score range of each distinct score, ascending with the score.
+
+    Ranges are cut at approximate quantiles of the distinct scores, so each holds about
+    the same number of them however the scores cluster; the cut list has at most
+    ``ranges - 1`` values, and ``Bucketizer`` finds a score's range by binary search.
+    """
+    probs = [i / ranges for i in range(1, ranges)]
+    cuts = per_score.select(F.percentile_approx("score", probs, 10 * ranges)).first()[0] or []
+    splits = [float("-inf"), *sorted({float(c) for c in cuts}), float("inf")]
+    bucketed = Bucketizer(splits=splits, inputCol="score", outputCol="_rd",
+                          handleInvalid="keep").transform(per_score)
+    return bucketed.withColumn("_r", F.col("_rd").cast("int")).drop("_rd")
+
+
 def kept_points(points: DataFrame) -> DataFrame:
     """Points up to the first that reaches recall 1, with precision and recall."""
     tp_before = F.col("tp") - F.col("pos")

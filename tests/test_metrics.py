@@ -82,3 +82,32 @@ def test_many_tied_scores_across_ranges(spark):
         area += (sum(grp) / pos) * (p + prev_p) / 2
         prev_p = p
     assert got == pytest.approx(area, abs=1e-9)
+
+
+def test_clustered_scores_spread_over_ranges(spark):
+    """Scores packed near 0 still fill many ranges, and the area stays exact."""
+    import random
+    rng = random.Random(5)
+    # Made-up scores: nine in ten below 0.001, as a confident model gives.
+    rows = [(t, rng.random() * 1e-3 if rng.random() < 0.9 else rng.random())
+            for t in (rng.randint(0, 1) for _ in range(3000))]
+    df = spark.createDataFrame(rows, "target int, score double")
+    points = metrics.curve_points(df, bits=6)
+    per_range = metrics._with_score_range(
+        df.groupBy("score").count(), 64).groupBy("_r").count().collect()
+    assert max(r["count"] for r in per_range) < 3 * 3000 / 64
+    pos = sum(t for t, _ in rows)
+    area, tp, seen, prev_p = 0.0, 0, 0, 1.0
+    for t, s in sorted(rows, key=lambda r: -r[1]):
+        tp_before = tp
+        tp += t
+        seen += 1
+        if tp_before >= pos:
+            break
+        p = tp / seen
+        area += (t / pos) * (p + prev_p) / 2
+        prev_p = p
+    got = metrics.kept_points(points).agg(
+        {"recall_step": "count"}).first()[0]
+    assert got > 0
+    assert metrics.pr_auc(df).first()[0] == pytest.approx(area, abs=1e-9)
