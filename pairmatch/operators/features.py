@@ -213,8 +213,11 @@ class FeaturePipeline:
 
     def transform(self, pair_rows: DataFrame, listings: DataFrame, fitted: Fitted,
                   keep=("left_id", "right_id", "target")) -> DataFrame:
-        """Enrich ``pair_rows`` and return ``keep`` columns plus one column per feature."""
-        enriched = pairs.enrich(pair_rows, listings)
+        """Enrich ``pair_rows`` and return ``keep`` columns plus one column per feature.
+
+        Features that need no listing table are computed on the pairs as given, with no
+        join (``listings`` may then be None)."""
+        enriched = pairs.enrich(pair_rows, listings) if self.tables else pair_rows
         keep = [c for c in keep if c in pair_rows.columns]
         extra = [c for c in pair_rows.columns if c not in keep and c not in ("left_id", "right_id")]
         return enriched.select(*keep, *extra,

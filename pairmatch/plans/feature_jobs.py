@@ -100,9 +100,9 @@ def custom_feature(spark, tables_dir):
         PairFeature("self_pair", frozenset(), lambda fitted: (F.col("left_id") == F.col("right_id")).cast("int")),
         PairFeature("id_gap", frozenset(), lambda fitted: F.abs(F.col("left_id") - F.col("right_id"))),
     ]
-    cat = Catalog(spark, tables_dir)
-    return cat.pairs.select("left_id", "right_id", "target",
-                            *[f.build(None).alias(f.name) for f in user])
+    pipe = features.with_custom(FeaturePipeline([]), *user)
+    return pipe.transform(Catalog(spark, tables_dir).pairs, None, features.Fitted(),
+                          keep=("left_id", "right_id", "target"))
 
 
 def tfidf_vectors(spark, tables_dir, max_terms: int = tfidf.MAX_TERMS):

@@ -125,3 +125,24 @@ def test_salted_join_equals_plain_join(spark):
              .select("left_id", "right_id", "target", "l_name", "r_name").collect())
     assert sorted(map(tuple, got), key=str) == sorted(map(tuple, plain), key=str)
     assert pairs.hot_keys(p, "left_id", share_divisor=50, min_bucket_rows=1).where(F.col("left_id") == 7).count() == 1
+
+
+def test_user_feature_through_the_pipeline(spark, small_catalog):
+    from pairmatch.operators import pairs
+    from pairmatch.operators.features import FeaturePipeline, PairFeature, with_custom
+    from pairmatch.plans import feature_jobs
+    from pairmatch.sources.catalog import Catalog
+    cat = Catalog(spark, small_catalog)
+    same_top = PairFeature(
+        "same_top_category", frozenset({"attributes"}),
+        lambda fitted: F.coalesce((F.col("l_cat_map")["1"] == F.col("r_cat_map")["1"])
+                                  .cast("int"), F.lit(0)))
+    pipe = with_custom(FeaturePipeline(["category_sim"]), same_top)
+    fitted = pipe.fit(cat.pairs, cat.attributes)
+    listings = pipe.listing_table(fitted, cat.attributes, cat.text, cat.images)
+    got = pipe.transform(pairs.distinct_pairs(cat.pairs), listings, fitted)
+    assert got.columns == ["left_id", "right_id", "category_sim", "same_top_category"]
+    base = feature_jobs.category_similarity(spark, small_catalog)
+    assert got.select("left_id", "right_id", "category_sim").exceptAll(base).count() == 0
+    # A listing whose top category matches gets at least that level's share.
+    assert got.where((F.col("same_top_category") == 1) & (F.col("category_sim") == 0)).count() == 0
