@@ -81,3 +81,39 @@ class Catalog:
     @property
     def tuning_trials(self) -> DataFrame:
         return self.table("tuning_trials")
+
+
+class BatchCatalog:
+    """One numbered batch of a stored training split, read like a catalog.
+
+    The split layout (written by ``prepare_training_split``) holds ``pairs/`` and the
+    three listing tables, each partitioned by ``split`` and ``batch``; filtering on
+    ``batch`` prunes the other partitions, so only this batch's files are read.  The
+    listing tables hold just the listings the batch's pairs mention.
+    """
+
+    def __init__(self, spark: SparkSession, split_dir: str, batch: int):
+        self.spark = spark
+        self.split_dir = split_dir.rstrip("/")
+        self.batch = int(batch)
+
+    def _part(self, name: str, columns) -> DataFrame:
+        from pyspark.sql import functions as F
+        df = self.spark.read.parquet(f"{self.split_dir}/{name}")
+        return df.where(F.col("batch") == self.batch).select(*columns)
+
+    @property
+    def pairs(self) -> DataFrame:
+        return self._part("pairs", TABLES["listing_pairs"].fieldNames())
+
+    @property
+    def attributes(self) -> DataFrame:
+        return self._part("listing_attributes", TABLES["listing_attributes"].fieldNames())
+
+    @property
+    def text(self) -> DataFrame:
+        return self._part("listing_text", TABLES["listing_text"].fieldNames())
+
+    @property
+    def images(self) -> DataFrame:
+        return self._part("listing_images", TABLES["listing_images"].fieldNames())

@@ -58,3 +58,31 @@ def test_tuning_picks_one_best_and_saves_trials(spark, small_catalog):
     best = [r for r in trials if r["is_best"]][0]
     assert best["mean_score"] == max(r["mean_score"] for r in trials)
     assert all(0.0 <= r["mean_score"] <= 1.0 for r in trials)
+
+
+def test_batch_catalog_reads_one_batch_with_its_listings(spark, small_catalog):
+    from pairmatch.plans.split_jobs import write_training_split
+    from pairmatch.sources.catalog import BatchCatalog, Catalog
+    cat = Catalog(spark, small_catalog)
+    out = tempfile.mkdtemp(prefix="split-")
+    write_training_split(cat, out)
+    sizes = [BatchCatalog(spark, out, b).pairs.count() for b in range(6)]
+    assert sum(sizes) == cat.pairs.count()
+    assert max(sizes[:5]) - min(sizes[:5]) <= 1
+    batch = BatchCatalog(spark, out, 2)
+    assert batch.pairs.columns == ["left_id", "right_id", "target"]
+    ids = batch.pairs.select(F.explode(F.array("left_id", "right_id")).alias("item_id")).distinct()
+    want = cat.attributes.join(ids, "item_id", "left_semi")
+    assert batch.attributes.exceptAll(want).count() == 0
+    assert want.exceptAll(batch.attributes).count() == 0
+    plan = batch.attributes._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(batch" in plan
+
+
+def test_read_feature_batch_separates_label(spark, small_catalog):
+    out = tempfile.mkdtemp(prefix="cache-")
+    cache = storage_jobs.build_feature_cache(spark, small_catalog, out)
+    parts = [storage_jobs.read_feature_batch(spark, out, b) for b in range(6)]
+    assert sum(p.count() for p in parts) == cache.count()
+    first = parts[0].first()
+    assert len(first["features"]) == 7 and first["target"] in (0, 1)
