@@ -7,6 +7,7 @@ from pairmatch.operators import pairs
 from pairmatch.operators.features import FeaturePipeline
 from pairmatch.sources import schemas
 
+# Three made-up listings and their pairs, invented for the test.
 ATTRS = [
     (1, '{"1":"Дом","2":"Кухня","3":"Ножи"}',
      '{"Цвет":["Тёмно-синий"],"Вес":["100"],"Артикул":["AB-1"]}'),

@@ -21,6 +21,7 @@ def lcs(a, b):
 
 
 def test_clean_value(spark):
+    # Made-up values, some deliberately messy (tabs, a zero-width space) for the test.
     rows = [("Тёмно-Синий",), ("1.5",), ("м²",), ("!!!",), ("  a\tb__c  ",), ("Ёлка​зелёная",), (None,)]
     got = [r[0] for r in spark.createDataFrame(rows, "v string")
            .select(text.clean_value(F.col("v"))).collect()]
