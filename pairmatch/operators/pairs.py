@@ -44,14 +44,19 @@ def prune_items(items: DataFrame, pairs: DataFrame) -> DataFrame:
 def hot_keys(df: DataFrame, key: str = None,
              share_divisor: int = HOT_SHARE_DIVISOR,
              max_bucket_rows: int = MAX_BUCKET_ROWS,
-             min_bucket_rows: int = MIN_BUCKET_ROWS) -> DataFrame:
+             min_bucket_rows: int = MIN_BUCKET_ROWS,
+             total: int | None = None) -> DataFrame:
     """Hot ids of the pairs with their salt count: ``side, id, _salts``.
 
     One aggregate counts rows per (side, id) for both sides at once (partial counts are
     combined before the shuffle, so a hot id costs nothing extra here).  With ``key``
-    given, only that side is returned, as ``key, _salts``.
+    given, only that side is returned, as ``key, _salts``.  ``total`` is the row count
+    of ``df`` when the caller knows it (otherwise a subquery counts it).
     """
-    total = df.select(F.count(F.lit(1))).scalar()
+    if total is None:
+        total = df.select(F.count(F.lit(1))).scalar()
+    else:
+        total = F.lit(total)
     bucket = F.greatest(F.lit(max(1, min_bucket_rows)), F.least(
         F.lit(max_bucket_rows), F.floor(total / share_divisor)))
     sides = df.select(F.explode(F.array(
@@ -107,7 +112,7 @@ def hot_key_table(pairs: DataFrame, share_divisor: int = HOT_SHARE_DIVISOR,
     spark = pairs.sparkSession
     total = pairs.count()
     limit = 2 * max(share_divisor, -(-total // max_bucket_rows)) + 2
-    rows = hot_keys(pairs, None, share_divisor, max_bucket_rows, min_bucket_rows) \
+    rows = hot_keys(pairs, None, share_divisor, max_bucket_rows, min_bucket_rows, total) \
         .limit(limit + 1).collect()
     if len(rows) > limit:
         raise RuntimeError(f"more than {limit} hot ids; the bucket bound is violated")
