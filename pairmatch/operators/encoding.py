@@ -14,7 +14,7 @@ meaning; swap in a learned encoder for semantic similarity.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -62,8 +62,19 @@ def encode(df: DataFrame, text_col: str, out_col: str, make_predict_fn=None,
     """
     udf = encoder_udf(make_predict_fn, dim, batch_size)
     distinct = df.select(F.col(text_col).alias("_text")).where(F.col("_text").isNotNull()).distinct()
-    encoded = distinct.select("_text", udf(F.col("_text")).alias(out_col))
-    return df.join(encoded, F.col(text_col) == F.col("_text"), "left").drop("_text")
+    encoded = distinct.select(*_text_key(F.col("_text")), udf(F.col("_text")).alias(out_col))
+    keyed = df.select("*", *_text_key(F.col(text_col)))
+    return keyed.join(encoded, ["_h1", "_h2"], "left").drop("_h1", "_h2")
+
+
+def _text_key(text: Column) -> list:
+    """Two independent 64-bit hashes of ``text`` (null for null text).
+
+    Vectors are joined back on these instead of the text itself, so long texts are not
+    shuffled as join keys; 128 bits make a collision between distinct texts negligible
+    at any catalog size."""
+    return [F.when(text.isNotNull(), F.xxhash64(text)).alias("_h1"),
+            F.when(text.isNotNull(), F.xxhash64(F.lit("second"), text)).alias("_h2")]
 
 
 def encode_distinct(texts: DataFrame, text_col: str = "text", make_predict_fn=None,
