@@ -35,53 +35,53 @@ def _bit(k: Column) -> Column:
 
 
 def lcs_length(a: Column, b: Column) -> Column:
-    """Length of the longest common subsequence of two non-null strings."""
-    short = F.when(F.length(a) <= F.length(b), a).otherwise(b)
-    other = F.when(F.length(a) <= F.length(b), b).otherwise(a)
-    n = F.length(short)
-    m = F.length(other)
-    n_words = F.floor((n + WORD_BITS - 1) / WORD_BITS).cast("int")
-    words = F.sequence(F.lit(0), n_words - 1)
-
-    def word_mask(w):
-        width = F.least(F.lit(WORD_BITS), n - w * WORD_BITS)
-        return _bit(width) - 1
-
-    def char_mask(c):
-        # Bit i of word w is set where short[w * 62 + i] == c.
+    """Length of the longest common subsequence of two non-null strings.
+
+    Each string is split into characters once, and each distinct character of the shorter
+    one gets its bit mask once; the loop over the longer one only looks masks up.
+    """
+    characters = lambda s: F.regexp_extract_all(s, F.lit("(?s)."), F.lit(0))
+    shorter = F.length(a) <= F.length(b)
+    ends = F.struct(characters(F.when(shorter, a).otherwise(b)).alias("short"),
+                    characters(F.when(shorter, b).otherwise(a)).alias("long"))
+    return _let(ends, lambda e: F.when(F.size(e["short"]) == 0, F.lit(0)).otherwise(
+        _lcs_of_characters(e["short"], e["long"])))
+
+
+def _lcs_of_characters(short: Column, long: Column) -> Column:
+    n = F.size(short)
+    words = F.sequence(F.lit(0), F.floor((n - 1) / WORD_BITS).cast("int"))
+    full = F.transform(words, lambda w: _bit(F.least(F.lit(WORD_BITS), n - w * WORD_BITS)) - 1)
+
+    def mask(c):
+        # Bit i of word w is set where character w * 62 + i of the shorter string is c.
         return F.transform(words, lambda w: F.aggregate(
-            F.sequence(w * WORD_BITS, F.least(n, w * WORD_BITS + WORD_BITS) - 1),
-            _long(0),
-            lambda acc, i: acc.bitwiseOR(
-                F.when(F.substr(short, i + 1, F.lit(1)) == c,
-                       _bit(i - w * WORD_BITS)).otherwise(_long(0))),
-        ))
-
-    def step(v, j):
-        def with_mask(mc):
-            u = F.transform(words, lambda w: v[w].bitwiseAND(mc[w]))
-
-            def with_u(uu):
+            F.sequence(F.lit(0), F.least(F.lit(WORD_BITS), n - w * WORD_BITS) - 1), _long(0),
+            lambda acc, i: F.when(F.get(short, w * WORD_BITS + i) == c, acc.bitwiseOR(_bit(i))).otherwise(acc)))
+
+    distinct = F.array_distinct(short)
+    tables = F.struct(distinct.alias("characters"), F.transform(distinct, mask).alias("masks"), full.alias("full"))
+
+    def run(t):
+        def step(v, c):
+            def with_mask(m):
                 def add_word(state, w):
-                    return _let(v[w] + uu[w] + state["carry"], lambda s: F.struct(
-                        F.concat(state["out"], F.array(s.bitwiseAND(_long(WORD_MASK)))).alias("out"),
-                        F.shiftright(s, WORD_BITS).alias("carry"),
-                    ))
-                summed = F.aggregate(
-                    words,
-                    F.struct(F.array().cast("array<bigint>").alias("out"), _long(0).alias("carry")),
-                    add_word,
-                )["out"]
-                return F.transform(words, lambda w: summed[w].bitwiseOR(
-                    v[w].bitwiseAND(F.bitwise_not(mc[w]))).bitwiseAND(word_mask(w)))
-            return _let(u, with_u)
-        return _let(char_mask(F.substr(other, j, F.lit(1))), with_mask)
-
-    start = F.transform(words, word_mask)
-    final = F.aggregate(F.sequence(F.lit(1), m), start, step)
-    # Each zero bit of the final vector is one character of the LCS.
-    lcs = n - F.aggregate(final, F.lit(0), lambda acc, x: acc + F.bit_count(x))
-    return F.when((n == 0) | (m == 0), F.lit(0)).otherwise(lcs)
+                    u = F.get(v, w).bitwiseAND(F.get(m, w))
+                    total = F.get(v, w) + u + state["carry"]
+                    return _let(total, lambda s: F.struct(
+                        F.array_append(state["out"], s.bitwiseAND(_long(WORD_MASK)).bitwiseOR(
+                            F.get(v, w).bitwiseAND(F.bitwise_not(F.get(m, w)))).bitwiseAND(F.get(t["full"], w)))
+                        .alias("out"), F.shiftright(s, WORD_BITS).alias("carry")))
+                return F.aggregate(words, F.struct(F.array().cast("array<bigint>").alias("out"),
+                                                   _long(0).alias("carry")), add_word)["out"]
+            at = F.array_position(t["characters"], c).cast("int")
+            # A character that the shorter string lacks leaves the vector as it is.
+            return F.when(at == 0, v).otherwise(_let(F.get(t["masks"], at - 1), with_mask))
+        final = F.aggregate(long, t["full"], step)
+        # Each zero bit of the final vector is one character of the LCS.
+        return n - F.aggregate(final, F.lit(0), lambda acc, x: acc + F.bit_count(x))
+
+    return _let(tables, run)
 
 
 def values_match(a: Column, b: Column) -> Column:

@@ -67,6 +67,8 @@ def _with_score_range(per_score: DataFrame, ranges: int) -> DataFrame:
     """
     probs = [i / ranges for i in range(1, ranges)]
     cuts = per_score.select(F.percentile_approx("score", probs, 10 * ranges)).first()[0] or []
+    if not cuts:  # no scores at all
+        return per_score.withColumn("_r", F.lit(0))
     splits = [float("-inf"), *sorted({float(c) for c in cuts}), float("inf")]
     bucketed = Bucketizer(splits=splits, inputCol="score", outputCol="_rd",
                           handleInvalid="keep").transform(per_score)

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairmatch.operators import metrics, trials
+from pairmatch.session import run_dir
+from pairmatch.sources import files
 from pairmatch.sources.catalog import Catalog
 
 
@@ -41,6 +43,15 @@ def grade_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metrics.macro_pr_auc(cat.eval_labels, cat.pair_scores)
 
 
+def grade_csv_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write labels and scores as CSV files, then grade the files as a submission is graded."""
+    cat, out = Catalog(spark, tables_dir), run_dir(spark, "submission")
+    files.write_labels_csv(cat.eval_labels, f"{out}/labels")
+    files.write_predictions(cat.pair_scores, f"{out}/predictions")
+    return metrics.macro_pr_auc(files.read_labels_csv(spark, f"{out}/labels"),
+                                files.read_predictions(spark, f"{out}/predictions"))
+
+
 def f1_score(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metrics.f1(_aligned(spark, tables_dir))
 
@@ -67,8 +78,9 @@ def best_trial(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def merge_tuning_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Both stored runs stacked by column name, all values as they are."""
     t = Catalog(spark, tables_dir).tuning_trials
-    older = t.where(F.col("run") == "search_a").drop("mean_fit_time")
+    older = t.where(F.col("run") == "search_a")
     newer = t.where(F.col("run") == "search_b")
     return trials.merge_runs(older, newer).select(
         "run", "depth", "iterations", "learning_rate", "mean_score", "mean_fit_time")
@@ -167,9 +179,6 @@ LIMIT 1
 """
 
 STACKED_RUNS_SQL = """
-SELECT run, depth, iterations, learning_rate, mean_score, NULL::DOUBLE AS mean_fit_time
-FROM tuning_trials WHERE run = 'search_a'
-UNION ALL
 SELECT run, depth, iterations, learning_rate, mean_score, mean_fit_time
-FROM tuning_trials WHERE run = 'search_b'
+FROM tuning_trials WHERE run IN ('search_a', 'search_b')
 """

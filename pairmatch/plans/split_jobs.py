@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairmatch.operators import pairs, ranks
-from pairmatch.session import run_dir
+from pairmatch.session import run_dir, table_path
 from pairmatch.sources import files
 from pairmatch.sources.catalog import Catalog
 
@@ -29,8 +29,10 @@ def assign_batches(spark: SparkSession, tables_dir: str, n_batches: int = 5,
 
 def validation_holdout(spark: SparkSession, tables_dir: str, fraction: float = 0.2,
                        seed: int = ranks.DEFAULT_SEED) -> DataFrame:
-    p = Catalog(spark, tables_dir).pairs
+    """Hold out a fixed share of the pairs, or of each batch if the table has batch numbers."""
+    p = spark.read.parquet(table_path(tables_dir, "listing_pairs"))
     within = ["batch"] if "batch" in p.columns else []
+    p = p.select("left_id", "right_id", "target", *within)
     return ranks.holdout(p, fraction, within, seed).select(
         "left_id", "right_id", "target", "holdout")
 

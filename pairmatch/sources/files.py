@@ -7,6 +7,7 @@ the target folder; overwrite-mode reruns replace output instead of duplicating r
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 PREDICTIONS = T.StructType([
@@ -39,6 +40,12 @@ def stored(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+#: CSV options under which text keeps outer spaces, quotes, backslashes and line breaks.
+#: Nulls are written as a mark of their own, so that the texts "" and "null" stay texts.
+EXACT_TEXT = {"header": True, "escape": '"', "nullValue": "\x00", "emptyValue": "",
+              "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
 def write_partitions(df: DataFrame, path: str, partition_by) -> None:
     """Overwrite only the partitions present in ``df``; other partitions stay."""
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -68,7 +75,13 @@ def read_predictions(spark: SparkSession, path: str) -> DataFrame:
 
 def read_labels_csv(spark: SparkSession, path: str) -> DataFrame:
     from pairmatch.sources.schemas import EVAL_LABELS
-    return spark.read.schema(EVAL_LABELS).option("header", True).csv(path)
+    return spark.read.schema(EVAL_LABELS).options(**EXACT_TEXT, multiLine=True).csv(path)
+
+
+def write_labels_csv(df: DataFrame, path: str) -> None:
+    """Labels with header; category text comes back as it was, an empty one as null."""
+    (df.select("left_id", "right_id", "target", F.nullif("category", F.lit("")).alias("category"))
+     .write.mode("overwrite").options(**EXACT_TEXT, quoteAll=True).csv(path))
 
 
 def write_attribute_list(discovered: DataFrame, path: str) -> None:
@@ -77,13 +90,12 @@ def write_attribute_list(discovered: DataFrame, path: str) -> None:
     The list has one row per attribute key, so a single output file is cheap.
     """
     (discovered.orderBy("slot").select("attribute", "cnt").coalesce(1)
-     .write.mode("overwrite").option("header", True).option("sep", ";").csv(path))
+     .write.mode("overwrite").options(**EXACT_TEXT, sep=";", quoteAll=True).csv(path))
 
 
 def read_attribute_list(spark: SparkSession, path: str) -> DataFrame:
     """The list back with ``slot`` = line order (the list is small and in one file)."""
     from pyspark.sql import Window
-    from pyspark.sql import functions as F
-    df = spark.read.schema(ATTRIBUTE_LIST).option("header", True).option("sep", ";").csv(path)
+    df = spark.read.schema(ATTRIBUTE_LIST).options(**EXACT_TEXT, sep=";", multiLine=True).csv(path)
     line = F.row_number().over(Window.orderBy(F.monotonically_increasing_id())) - 1
     return df.withColumn("slot", line.cast("int"))
