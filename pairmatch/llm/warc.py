@@ -67,7 +67,7 @@ def write_archive(pages: DataFrame, path: str, min_revisit_bytes: int = MIN_REVI
     (pages.withColumn("digest", digest)
      .join(holders.withColumnRenamed("digest", "_digest"),
            F.col("page_id").eqNullSafe(F.col("holder")) & (F.col("digest") == F.col("_digest")), "left_semi")
-     .select("digest", "payload").dropDuplicates(["digest"])
+     .dropDuplicates(["page_id", "digest"]).select("digest", "payload")
      .write.parquet(f"{path}/payloads"))
 
 
