@@ -64,10 +64,11 @@ def write_archive(pages: DataFrame, path: str, min_revisit_bytes: int = MIN_REVI
          F.col("page_id"), F.col("kind"), F.col("url"), F.col("sha1"), F.col("n_bytes"),
          F.when(revisit, F.col("holder"))).alias("header"))
      .write.parquet(f"{path}/headers"))
-    (pages.withColumn("digest", digest)
-     .join(holders.withColumnRenamed("digest", "_digest"),
-           F.col("page_id").eqNullSafe(F.col("holder")) & (F.col("digest") == F.col("_digest")), "left_semi")
-     .dropDuplicates(["page_id", "digest"]).select("digest", "payload")
+    # Join and clean-up use the same two columns, so the payloads are shuffled once.
+    page_key = lambda c: F.coalesce(F.col(c).cast("string"), F.lit("")).alias("page_key")
+    (pages.select(digest.alias("digest"), page_key("page_id"), "payload")
+     .join(holders.select("digest", page_key("holder")), ["digest", "page_key"], "left_semi")
+     .dropDuplicates(["digest", "page_key"]).select("digest", "payload")
      .write.parquet(f"{path}/payloads"))
 
 
