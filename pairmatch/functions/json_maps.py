@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 
 RAW_MAP = "map<string,string>"
 STRING_LIST = "array<string>"
+TYPED_MAP = "map<string,variant>"
 ENTRY_LIST = "array<struct<key:string,value:string>>"
+TYPED_ENTRY_LIST = "array<struct<key:string,value:string,is_list:boolean>>"
 
 
-def _first_position_last_value(raw: Column) -> Column:
-    """Entries of a raw map with repeated keys collapsed: first position, last value.
+def _first_position_last_value(entries: Column, entry_list: str = ENTRY_LIST) -> Column:
+    """Map entries with repeated keys collapsed: first position, last value.
 
     One pass over the entries; the lambdas see only the running list and the current
     entry, so the parsed map is not recomputed per key.
@@ -26,21 +28,21 @@ def _first_position_last_value(raw: Column) -> Column:
         replaced = F.transform(acc, lambda x: F.when(x["key"] == e["key"], e).otherwise(x))
         return F.when(seen, replaced).otherwise(F.concat(acc, F.array(e)))
 
-    return F.aggregate(F.map_entries(raw), F.array().cast(ENTRY_LIST), put)
+    return F.aggregate(entries, F.array().cast(entry_list), put)
 
 
 def parse_categories(col: Column) -> Column:
     """JSON object -> ``map<string,string>`` (level -> name); null if not an object."""
     raw = F.from_json(col, RAW_MAP)
     return F.when(raw.isNull(), F.lit(None)).otherwise(
-        F.map_from_entries(_first_position_last_value(raw)))
+        F.map_from_entries(_first_position_last_value(F.map_entries(raw))))
 
 
-def _as_list(value: Column) -> Column:
+def _as_list(value: Column, is_list: Column) -> Column:
     """A raw JSON value as a list of strings: a list stays a list, a scalar is wrapped."""
     parsed = F.from_json(value, STRING_LIST)
     return (F.when(value.isNull(), F.array().cast(STRING_LIST))
-            .when(F.ltrim(value).startswith("[") & parsed.isNotNull(), parsed)
+            .when(is_list & parsed.isNotNull(), parsed)
             .otherwise(F.array(value)))
 
 
@@ -48,12 +50,20 @@ def parse_attributes(col: Column) -> Column:
     """JSON object -> ``map<string,array<string>>``; null if not an object.
 
     A scalar becomes a one-element list, an empty list stays empty, a JSON null is an
-    empty list, and JSON numbers keep their text.
+    empty list, and JSON numbers become their shortest text.  A string that looks like a list, such
+    as ``"[1]"``, is a scalar: the raw texts don't tell the two apart, so the types come
+    from a second parse.
     """
     raw = F.from_json(col, RAW_MAP)
+    is_list = F.coalesce(
+        F.transform(F.map_values(F.from_json(col, TYPED_MAP)),
+                    lambda v: F.coalesce(F.schema_of_variant(v).startswith("ARRAY"), F.lit(False))),
+        F.transform(F.map_values(raw), lambda v: F.coalesce(F.ltrim(v).startswith("["), F.lit(False))))
+    typed = F.arrays_zip(F.map_keys(raw).alias("key"), F.map_values(raw).alias("value"),
+                         is_list.alias("is_list"))
     entries = F.transform(
-        _first_position_last_value(raw),
-        lambda e: F.struct(e["key"].alias("key"), _as_list(e["value"]).alias("value")),
+        _first_position_last_value(typed, TYPED_ENTRY_LIST),
+        lambda e: F.struct(e["key"].alias("key"), _as_list(e["value"], e["is_list"]).alias("value")),
     )
     return F.when(raw.isNull(), F.lit(None)).otherwise(F.map_from_entries(entries))
 

@@ -42,11 +42,13 @@ class PairFeature:
     build: Callable[[Fitted], Column]
     needs: frozenset = frozenset()
     width: Callable[[Fitted], int] = field(default=lambda fitted: 1)
+    #: Prepared listing columns that the value reads; None keeps all of them.
+    columns: frozenset | None = None
 
 
-def _f(name, tables, build, needs=(), width=None):
+def _f(name, tables, columns, build, needs=(), width=None):
     return PairFeature(name, frozenset(tables), build, frozenset(needs),
-                       width or (lambda fitted: 1))
+                       width or (lambda fitted: 1), frozenset(columns.split()))
 
 
 def _enc_cos(col):
@@ -58,49 +60,61 @@ def _concat(*parts):
 
 
 FEATURES = {
-    "tfidf_cos": _f("tfidf_cos", [ATTRIBUTES],
+    "tfidf_cos": _f("tfidf_cos", [ATTRIBUTES], "tfidf",
                     lambda fitted: tfidf.cosine(F.col("l_tfidf"), F.col("r_tfidf")), ["tfidf"]),
-    "category_sim": _f("category_sim", [ATTRIBUTES], lambda fitted: similarity.category_similarity(
-        F.col("l_cat_map"), F.col("r_cat_map"))),
-    "key_overlap": _f("key_overlap", [ATTRIBUTES], lambda fitted: similarity.attribute_key_overlap(
-        F.col("l_attr_map"), F.col("r_attr_map"))),
-    "value_agreement": _f("value_agreement", [ATTRIBUTES],
+    "category_sim": _f("category_sim", [ATTRIBUTES], "cat_map",
+        lambda fitted: similarity.category_similarity(
+            F.col("l_cat_map"), F.col("r_cat_map"))),
+    "key_overlap": _f("key_overlap", [ATTRIBUTES], "attr_map",
+        lambda fitted: similarity.attribute_key_overlap(
+            F.col("l_attr_map"), F.col("r_attr_map"))),
+    "value_agreement": _f("value_agreement", [ATTRIBUTES], "clean_map",
                           lambda fitted: similarity.attribute_value_agreement(
                               F.col("l_clean_map"), F.col("r_clean_map"))),
-    "article_match": _f("article_match", [ATTRIBUTES], lambda fitted: similarity.article_match(
-        F.col("l_article"), F.col("r_article"))),
-    "numeric_cos": _f("numeric_cos", [ATTRIBUTES], lambda fitted: numeric.cosine(
-        numeric.standardized(F.col("l_num"), fitted.numeric),
-        numeric.standardized(F.col("r_num"), fitted.numeric)), ["numeric"]),
-    "numeric_vectors": _f("numeric_vectors", [ATTRIBUTES], lambda fitted: _concat(
-        numeric.standardized(F.col("l_num"), fitted.numeric),
-        numeric.standardized(F.col("r_num"), fitted.numeric)), ["numeric"],
+    "article_match": _f("article_match", [ATTRIBUTES], "article",
+        lambda fitted: similarity.article_match(
+            F.col("l_article"), F.col("r_article"))),
+    "numeric_cos": _f("numeric_cos", [ATTRIBUTES], "num",
+        lambda fitted: numeric.cosine(
+            numeric.standardized(F.col("l_num"), fitted.numeric),
+            numeric.standardized(F.col("r_num"), fitted.numeric)), ["numeric"]),
+    "numeric_vectors": _f("numeric_vectors", [ATTRIBUTES], "num",
+        lambda fitted: _concat(
+            numeric.standardized(F.col("l_num"), fitted.numeric),
+            numeric.standardized(F.col("r_num"), fitted.numeric)), ["numeric"],
         lambda fitted: 2 * fitted.numeric.width),
-    "name_cos": _f("name_cos", [TEXT], lambda fitted: similarity.name_cosine()),
-    "name_concat": _f("name_concat", [TEXT], lambda fitted: _concat(
-        similarity.vector_or_zeros(F.col("l_name_vec"), fitted.name_width),
-        similarity.vector_or_zeros(F.col("r_name_vec"), fitted.name_width)),
+    "name_cos": _f("name_cos", [TEXT], "name_vec name_norm",
+        lambda fitted: similarity.name_cosine()),
+    "name_concat": _f("name_concat", [TEXT], "name_vec",
+        lambda fitted: _concat(
+            similarity.vector_or_zeros(F.col("l_name_vec"), fitted.name_width),
+            similarity.vector_or_zeros(F.col("r_name_vec"), fitted.name_width)),
         width=lambda fitted: 2 * fitted.name_width),
-    "main_image_cos": _f("main_image_cos", [IMAGES], lambda fitted: similarity.main_image_cosine()),
-    "extra_image_cos": _f("extra_image_cos", [IMAGES], lambda fitted: similarity.extra_image_cosine()),
-    "image_concat": _f("image_concat", [IMAGES], lambda fitted: _concat(
-        similarity.vector_or_zeros(F.col("l_main_vec"), fitted.image_width),
-        similarity.vector_or_zeros(F.col("r_main_vec"), fitted.image_width),
-        similarity.vector_or_zeros(F.col("l_first_extra"), fitted.image_width),
-        similarity.vector_or_zeros(F.col("r_first_extra"), fitted.image_width)),
+    "main_image_cos": _f("main_image_cos", [IMAGES], "main_vec main_norm",
+        lambda fitted: similarity.main_image_cosine()),
+    "extra_image_cos": _f("extra_image_cos", [IMAGES], "extras extra_norms main_vec main_norm",
+        lambda fitted: similarity.extra_image_cosine()),
+    "image_concat": _f("image_concat", [IMAGES], "main_vec first_extra",
+        lambda fitted: _concat(
+            similarity.vector_or_zeros(F.col("l_main_vec"), fitted.image_width),
+            similarity.vector_or_zeros(F.col("r_main_vec"), fitted.image_width),
+            similarity.vector_or_zeros(F.col("l_first_extra"), fitted.image_width),
+            similarity.vector_or_zeros(F.col("r_first_extra"), fitted.image_width)),
         width=lambda fitted: 4 * fitted.image_width),
-    "encoded_name_cos": _f("encoded_name_cos", [TEXT], _enc_cos("name_enc"), ["encoder"]),
-    "encoded_description_cos": _f("encoded_description_cos", [TEXT], _enc_cos("desc_enc"),
+    "encoded_name_cos": _f("encoded_name_cos", [TEXT], "name_enc", _enc_cos("name_enc"), ["encoder"]),
+    "encoded_description_cos": _f("encoded_description_cos", [TEXT], "desc_enc", _enc_cos("desc_enc"),
                                   ["encoder"]),
-    "encoded_text_cos": _f("encoded_text_cos", [ATTRIBUTES], _enc_cos("text_enc"), ["encoder"]),
-    "encoded_text_concat": _f("encoded_text_concat", [TEXT], lambda fitted: _concat(
-        *[similarity.vector_or_zeros(F.col(side + col), fitted.encoder_dim)
-          for side, col in (("l_", "name_enc"), ("r_", "name_enc"),
-                            ("l_", "desc_enc"), ("r_", "desc_enc"))]),
+    "encoded_text_cos": _f("encoded_text_cos", [ATTRIBUTES], "text_enc", _enc_cos("text_enc"), ["encoder"]),
+    "encoded_text_concat": _f("encoded_text_concat", [TEXT], "name_enc desc_enc",
+        lambda fitted: _concat(
+            *[similarity.vector_or_zeros(F.col(side + col), fitted.encoder_dim)
+              for side, col in (("l_", "name_enc"), ("r_", "name_enc"),
+                                ("l_", "desc_enc"), ("r_", "desc_enc"))]),
         ["encoder"], lambda fitted: 4 * fitted.encoder_dim),
-    "encoded_attribute_concat": _f("encoded_attribute_concat", [ATTRIBUTES], lambda fitted: _concat(
-        similarity.vector_or_zeros(F.col("l_text_enc"), fitted.encoder_dim),
-        similarity.vector_or_zeros(F.col("r_text_enc"), fitted.encoder_dim)),
+    "encoded_attribute_concat": _f("encoded_attribute_concat", [ATTRIBUTES], "text_enc",
+        lambda fitted: _concat(
+            similarity.vector_or_zeros(F.col("l_text_enc"), fitted.encoder_dim),
+            similarity.vector_or_zeros(F.col("r_text_enc"), fitted.encoder_dim)),
         ["encoder"], lambda fitted: 2 * fitted.encoder_dim),
 }
 
@@ -149,6 +163,13 @@ class FeaturePipeline:
     def needs(self) -> set:
         return set().union(*[f.needs for f in self.features])
 
+    @property
+    def columns(self) -> set | None:
+        """Prepared listing columns the features read; None if one doesn't say."""
+        if any(f.columns is None for f in self.features):
+            return None
+        return set().union(*[f.columns for f in self.features])
+
     def _uses(self, *names) -> bool:
         return any(f.name in names for f in self.features)
 
@@ -170,7 +191,8 @@ class FeaturePipeline:
     def listing_table(self, fitted: Fitted, attributes: DataFrame | None = None,
                       text: DataFrame | None = None, images: DataFrame | None = None,
                       keep_raw: bool = False) -> DataFrame:
-        """One row per listing (and per combination of its rows) with prepared columns.
+        """One row per listing (and per combination of its rows) with the prepared columns
+        that the features read.
 
         With ``keep_raw`` the stored columns of all three tables are kept as well
         (``categories``, ``attributes``, ``name``, ``description``, ``name_vec``,
@@ -209,7 +231,10 @@ class FeaturePipeline:
                          else t.drop("name", "description", "description_or_name"))
         if IMAGES in self.tables or keep_raw:
             parts.append(items.image_rows(images, keep_raw))
-        return pairs.join_listing_tables(*parts)
+        listings = pairs.join_listing_tables(*parts)
+        if keep_raw or self.columns is None:
+            return listings
+        return listings.select("item_id", *sorted(self.columns))
 
     def transform(self, pair_rows: DataFrame, listings: DataFrame, fitted: Fitted,
                   keep=("left_id", "right_id", "target")) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pairmatch.operators import encoding, features, items, numeric, pairs, similarity, tfidf
+from pairmatch.operators import encoding, features, items, metrics, numeric, pairs, similarity, tfidf
 from pairmatch.operators.features import FeaturePipeline, PairFeature
 from pairmatch.session import run_dir
 from pairmatch.sources import files
@@ -46,7 +46,6 @@ def article_match(spark, tables_dir):
 
 def article_match_rate(spark, tables_dir):
     """Share of equal articles among matches and among non-matches (all pair rows)."""
-    from pairmatch.operators import metrics
     rows = pair_features(spark, tables_dir, ["article_match"], distinct=False,
                          keep=("left_id", "right_id", "target"))
     return metrics.article_match_rate(rows)
@@ -180,8 +179,29 @@ def encoded_attribute_concat(spark, tables_dir):
             .withColumnRenamed("encoded_attribute_concat", "vec"))
 
 
-def name_cosine_feature():
-    return similarity.name_cosine()
+def grade_features(spark, tables_dir):
+    """How well each feature alone tells matches from non-matches on the evaluation pairs.
+
+    One row per feature: its PR-AUC when taken as a score, and its mean over matches and over
+    other pairs.  Values are rounded to six decimals, so that equal ones tie.  Vocabulary and
+    attribute statistics are those of the labelled training pairs.
+    """
+    cat = Catalog(spark, tables_dir)
+    pipe = FeaturePipeline([*features.PRESETS["compact"], "article_match", "numeric_cos"])
+    fitted = pipe.fit(cat.pairs, cat.attributes)
+    listings = files.stored(pipe.listing_table(fitted, cat.attributes, cat.text, cat.images),
+                            run_dir(spark, "listings"))
+    rows = pipe.transform(cat.eval_labels.select("left_id", "right_id", "target"), listings, fitted)
+    value = lambda n: F.struct(F.lit(n).alias("feature"), F.round(F.col(n).cast("double"), 6).alias("score"))
+    cases = files.stored(
+        rows.select("target", F.explode(F.array(*[value(n) for n in pipe.names])).alias("f"))
+        .select("target", "f.*"), run_dir(spark, "feature_values"))
+    means = cases.groupBy("feature").agg(
+        F.avg(F.when(F.col("target") == 1, F.col("score"))).alias("match_mean"),
+        F.avg(F.when(F.col("target") == 0, F.col("score"))).alias("other_mean"))
+    return (spark.createDataFrame([(n,) for n in pipe.names], "feature string")
+            .join(metrics.areas(cases, ["feature"]), "feature", "left").join(means, "feature", "left")
+            .select("feature", F.coalesce("pr_auc", F.lit(0.0)).alias("pr_auc"), "match_mean", "other_mean"))
 
 
 # Reference SQL (DuckDB, tables as views under their names) for the vector features.

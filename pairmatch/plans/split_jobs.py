@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairmatch.operators import pairs, ranks
+from pairmatch.plans.catalog_jobs import ENRICHED_PAIRS_SQL, enriched
 from pairmatch.session import run_dir, table_path
 from pairmatch.sources import files
-from pairmatch.sources.catalog import Catalog
+from pairmatch.sources.catalog import BatchCatalog, Catalog
 
 SPLIT_LAYOUT = ("split", "batch")
 
@@ -57,26 +58,40 @@ def sample_pairs(spark: SparkSession, tables_dir: str, fraction: float = 0.1,
     return ranks.sample_exact(p, fraction, seed).select("left_id", "right_id", "target")
 
 
-def write_training_split(cat: Catalog, out: str, test_fraction: float = 0.2,
-                         n_batches: int = 5, seed: int = ranks.DEFAULT_SEED) -> str:
-    """Write the split pairs and, per (split, batch), the listing rows they need.
+def write_batches(cat: Catalog, assigned: DataFrame, out: str, layout=SPLIT_LAYOUT) -> str:
+    """Write assigned pairs and, per group of ``layout``, the listing rows they mention.
 
     Layout under ``out``: ``pairs/``, ``listing_attributes/``, ``listing_text/`` and
-    ``listing_images/``, each partitioned by split and batch.  Assigned pairs are written
-    first and reread, so the random assignment is computed once; overwrite mode makes a
-    rerun replace partial output instead of adding rows.
+    ``listing_images/``, each partitioned by ``layout``.  The pairs are written first and
+    reread, so the assignment is computed once; overwrite mode makes a rerun replace partial
+    output instead of adding rows.
     """
-    spark = cat.spark
-    assigned = ranks.prepare_split(cat.pairs, test_fraction, n_batches, seed)
-    files.write_parquet(assigned, f"{out}/pairs", partition_by=SPLIT_LAYOUT)
-    stored = spark.read.parquet(f"{out}/pairs")
+    files.write_parquet(assigned, f"{out}/pairs", partition_by=layout)
+    stored = cat.spark.read.schema(assigned.schema).parquet(f"{out}/pairs")
     for name, table in (("listing_attributes", cat.attributes), ("listing_text", cat.text),
                         ("listing_images", cat.images)):
-        files.write_parquet(pairs.route_items(table, stored, SPLIT_LAYOUT),
-                            f"{out}/{name}", partition_by=SPLIT_LAYOUT)
+        files.write_parquet(pairs.route_items(table, stored, layout), f"{out}/{name}", partition_by=layout)
     return out
 
 
+def write_training_split(cat: Catalog, out: str, test_fraction: float = 0.2,
+                         n_batches: int = 5, seed: int = ranks.DEFAULT_SEED) -> str:
+    """Split the labelled pairs and store every batch with the listing rows it needs."""
+    assigned = ranks.prepare_split(cat.pairs, test_fraction, n_batches, seed)
+    return write_batches(cat, assigned, out)
+
+
+def scan_batch(spark: SparkSession, tables_dir: str, batch: int = 0) -> DataFrame:
+    """The pairs of one batch of ``split_pairs`` with the listing columns of both sides.
+
+    Every batch is stored with the listing rows that its pairs mention; then only the files
+    of the requested one are read.  A number without pairs gives no rows.
+    """
+    cat = Catalog(spark, tables_dir)
+    one = BatchCatalog(spark, write_batches(cat, cat.split_pairs, run_dir(spark, "batches"), ["batch"]), batch)
+    return enriched(one, one.pairs)
+
+
 def prepare_training_split(spark: SparkSession, tables_dir: str, test_fraction: float = 0.2,
                            n_batches: int = 5, seed: int = ranks.DEFAULT_SEED) -> DataFrame:
     """Stratified 80/20 split, five train batches, and per-batch listing tables on disk."""
@@ -93,3 +108,7 @@ def route_item_images(spark: SparkSession, tables_dir: str, n_batches: int = 5,
     assigned = ranks.prepare_split(cat.pairs, 0.2, n_batches, seed)
     return pairs.route_items(cat.images, assigned, SPLIT_LAYOUT).select(
         "split", "batch", "item_id", "main_image", "extra_images")
+
+
+#: The first batch in DuckDB SQL, with the tables registered under their names.
+FIRST_BATCH_SQL = ENRICHED_PAIRS_SQL.replace("listing_pairs", "split_pairs") + "WHERE p.batch = 0"

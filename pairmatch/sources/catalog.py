@@ -66,6 +66,10 @@ class Catalog:
     def pairs(self) -> DataFrame:
         return self.table("listing_pairs")
 
+    @property
+    def split_pairs(self) -> DataFrame:
+        return self.table("split_pairs")
+
     @property
     def eval_labels(self) -> DataFrame:
         return self.table("eval_labels")
@@ -99,7 +103,9 @@ class BatchCatalog:
 
     def _part(self, name: str, columns) -> DataFrame:
         from pyspark.sql import functions as F
-        df = self.spark.read.parquet(f"{self.split_dir}/{name}")
+        schema = T.StructType([*TABLES["listing_pairs" if name == "pairs" else name].fields,
+                               T.StructField("batch", T.IntegerType())])
+        df = self.spark.read.schema(schema).parquet(f"{self.split_dir}/{name}")
         return df.where(F.col("batch") == self.batch).select(*columns)
 
     @property

@@ -41,6 +41,8 @@ EVAL_LABELS = T.StructType([
     T.StructField("category", T.StringType()),
 ])
 
+SPLIT_PAIRS = T.StructType([*LISTING_PAIRS.fields, T.StructField("batch", T.IntegerType())])
+
 PAIR_SCORES = T.StructType([
     T.StructField("left_id", T.LongType()),
     T.StructField("right_id", T.LongType()),
@@ -72,6 +74,7 @@ TABLES = {
     "listing_text": LISTING_TEXT,
     "listing_images": LISTING_IMAGES,
     "listing_pairs": LISTING_PAIRS,
+    "split_pairs": SPLIT_PAIRS,
     "eval_labels": EVAL_LABELS,
     "pair_scores": PAIR_SCORES,
     "image_dump": IMAGE_DUMP,
