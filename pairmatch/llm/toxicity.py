@@ -35,6 +35,8 @@ WORD_COST = 1.0
 #: Segments below this score are not kept as passages.
 MIN_PASSAGE_SCORE = 3.0
 CHUNK_CHARS = 500_000
+#: At most so many labelled documents teach the scores, whatever the number of labels.
+MAX_LABELLED = 100_000
 
 PASSAGES = "array<struct<start:int,words:int,score:float>>"
 
@@ -231,16 +233,31 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string")) % 3 == 1, F.lit(False))
 
 
-def score_documents(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def training_labels(labels: DataFrame, max_labelled: int = MAX_LABELLED) -> DataFrame:
+    """``doc_id`` and ``toxic`` of the documents to learn from, none of them held out.
+
+    Of too many, a choice by hashed id stays, the same in every run.  It aims 5% below
+    ``max_labelled``, far more than a hash can stray, so the result is small enough to
+    broadcast and no text has to be shuffled to meet its label.
+    """
+    labels = stored(labels.where(F.col("toxic").isNotNull() & ~held_out(F.col("doc_id")))
+                    .groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic")), "training_labels")
+    share = 0.95 * max_labelled / max(1, labels.count())
+    if share < 1:
+        labels = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int(share * (1 << 30)))
+    return F.broadcast(labels)
+
+
+def score_documents(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                    max_labelled: int = MAX_LABELLED) -> DataFrame:
     """One row per document: ``doc_id``, ``held_out``, ``score``, ``best``, ``passages``.
 
-    Learns from ``labels`` (``doc_id``, ``toxic``) of documents that are not held out; ids
-    labelled both ways count as toxic.  ``score`` lies between 0 and 1.  Null and empty texts
+    Learns from ``labels`` (``doc_id``, ``toxic``) of documents that are not held out, at most
+    ``max_labelled`` of them; ids labelled both ways count as toxic.  ``score`` lies between 0 and 1.  Null and empty texts
     have no toxic passage and get the lowest score.  Without labels every document scores low.
     """
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    labels = (labels.where(F.col("toxic").isNotNull() & ~held_out(F.col("doc_id")))
-              .groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic")))
+    labels = training_labels(labels, max_labelled)
     odds = count_words(docs.join(labels, "doc_id"))
     found = stored(segment_scores(docs, odds), "segments")
     cells = (found.join(labels, "doc_id")
