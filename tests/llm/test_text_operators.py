@@ -198,3 +198,15 @@ def test_toxic_words_are_learnt(spark):
     unseen = [(toxic(i), got[i][1] >= 0.7) for i in range(600) if got[i][0]]
     assert len(unseen) > 100 and np.mean([a == b for a, b in unseen]) > 0.95
     assert all(0 <= got[i][1] < 0.7 for i in (1000, 1001))
+
+
+def test_toxicity_learns_from_a_bounded_choice_of_labels(spark):
+    labels = spark.range(3000).selectExpr("id AS doc_id", "CAST(id % 10 = 0 AS int) AS toxic")
+    labels = labels.union(spark.createDataFrame([(1, None), (None, 1)], "doc_id long, toxic int"))
+    every = toxicity.training_labels(labels)
+    assert every.where(toxicity.held_out(every.doc_id)).isEmpty()
+    assert every.where("doc_id IS NOT NULL").count() == labels.where("toxic IS NOT NULL").where(
+        ~toxicity.held_out(labels.doc_id)).where("doc_id IS NOT NULL").distinct().count()
+    some = toxicity.training_labels(labels, 1000)
+    assert 800 < some.count() <= 1000
+    assert some.exceptAll(toxicity.training_labels(labels, 1000)).isEmpty()
