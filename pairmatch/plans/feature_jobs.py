@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pairmatch.operators import encoding, features, items, metrics, numeric, pairs, similarity, tfidf
+from pairmatch.operators import encoding, features, items, metrics, numeric, pairs, tfidf
 from pairmatch.operators.features import FeaturePipeline, PairFeature
 from pairmatch.session import run_dir
 from pairmatch.sources import files
