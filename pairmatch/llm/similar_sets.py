@@ -10,8 +10,8 @@ Sets that share one are compared, but never all with all: each group's most conn
 is compared with the others.  Where that leaves a group in several components, small groups
 are finished pair by pair.  In large ones every set is described by its differences from the
 set in the middle.  Two similar sets must share most of these, so groups by rare common
-differences replace the old group, and the comparison starts again on them, until a round
-finds no new link.
+differences replace the old group, and the comparison starts again on them, until no group
+lies in several components.  Every round takes the middle out of each group, so this ends.
 """
 
 from __future__ import annotations
@@ -32,7 +32,7 @@ SIMILARITY = 0.9
 #: Differences a partition may have, and its parts; each way to leave out one part is a signature.
 SPOILT, PARTS = 1, 3
 #: Groups up to this size are finished pair by pair.
-SMALL_GROUP = 8
+SMALL_GROUP = 32
 ROWS_PER_BATCH = 2000
 
 
@@ -91,8 +91,8 @@ def _compare(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
             .withColumn("linked", common * 100 >= union * round(similarity * 100)))
 
 
-def _difference_groups(tested: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """Groups of sets that share a rare difference from their hub ``a``: ``grp``, ``doc_id``.
+def _difference_groups(tested: DataFrame, similarity: float) -> DataFrame:
+    """Groups of sets of one ``root`` that share a rare difference from their hub ``a``: ``grp``, ``doc_id``.
 
     Let a set differ from the hub in h elements.  A set similar to it shares all of them but
     as many as two similar sets may differ in.  Only links that the hub doesn't already make
@@ -103,19 +103,19 @@ def _difference_groups(tested: DataFrame, sets: DataFrame, similarity: float) ->
     slack = (1 - similarity) / (1 + similarity)
     size = F.size("codes_b")
     rows = tested.select(
-        "a", "b", "linked", size.alias("n"),
+        "root", "b", "linked", size.alias("n"),
         F.array_union(F.array_except("codes_a", "codes_b"), F.array_except("codes_b", "codes_a")).alias("other"))
-    rows = stored(rows.select("a", "b", "linked", "n", F.size("other").alias("h"),
+    rows = stored(rows.select("root", "b", "linked", "n", F.size("other").alias("h"),
                               F.explode("other").alias("code")), "differences")
-    often = rows.groupBy("a", "code").agg(F.count(F.lit(1)).alias("often"))
+    often = rows.groupBy("root", "code").agg(F.count(F.lit(1)).alias("often"))
     near = F.floor(F.col("h") * (0.5 + slack / 2)) + 1
     far = F.floor(F.col("n") * (1 + 1 / similarity) * slack) + 1
-    rank = F.row_number().over(Window.partitionBy("a", "b").orderBy("often", "code"))
-    return (rows.join(often.where("often > 1"), ["a", "code"], "left")
+    rank = F.row_number().over(Window.partitionBy("root", "b").orderBy("often", "code"))
+    return (rows.join(often.where("often > 1"), ["root", "code"], "left")
             .fillna(1, ["often"]).withColumn("rank", rank)
             .where(F.col("rank") <= F.when(F.col("linked"), F.least(near, far)).otherwise(far))
             .where("often > 1")
-            .select(F.xxhash64("a", "code").alias("grp"), F.col("b").alias("doc_id")))
+            .select(F.xxhash64("root", "code").alias("grp"), F.col("b").alias("doc_id")))
 
 
 def similar_groups(docs: DataFrame, width: int = SHINGLE_WORDS, similarity: float = SIMILARITY,
@@ -146,9 +146,8 @@ def similar_groups(docs: DataFrame, width: int = SHINGLE_WORDS, similarity: floa
 
     links = ids.select(F.col("doc_id").alias("a"), F.col("doc_id").alias("b"))
     component = ids.select(F.col("doc_id").alias("node"), F.col("doc_id").alias("component"))
-    first = True
+    root = "a"  # signature groups with the same hub are split up together
     while not groups.isEmpty():
-        known = links
         # The hub of a group is the set that shares the most signatures.
         degree = groups.groupBy("doc_id").agg(F.count(F.lit(1)).alias("degree"))
         hubs = stored(groups.join(degree, "doc_id").groupBy("grp").agg(F.max(
@@ -164,12 +163,10 @@ def similar_groups(docs: DataFrame, width: int = SHINGLE_WORDS, similarity: floa
         rest = left.join(right, "grp").where("a < b and in_a <> in_b").select("a", "b").distinct()
         links, component = _join(links, component, _compare(rest, sets, similarity))
 
-        if links is known and not first:
-            break  # differences from the hubs no longer lead to links
-        first = False
         large = left_open.where(F.col("size") > SMALL_GROUP).select("grp").distinct()
-        again = _compare(spokes.join(large, "grp", "left_semi").select("a", "b").distinct(), sets, similarity)
-        groups = _difference_groups(again, sets, similarity).distinct()
+        again = spokes.join(large, "grp", "left_semi").select(F.col(root).alias("root"), "a", "b").distinct()
+        root = "grp"  # later groups only get smaller
+        groups = _difference_groups(_compare(again, sets, similarity), similarity).distinct()
         groups = stored(_open(groups, component).select("grp", "doc_id"), "difference_groups")
 
     sizes = described.groupBy(F.col("doc_id").alias("node")).agg(F.max("n").alias("n_shingles"))
