@@ -14,6 +14,8 @@ from pairmatch.llm import decontamination, exact_dedup, mixing, similar_sets, to
 from pairmatch.llm.corpus import read, stored
 
 TOXIC_SCORE = 0.7
+#: Near copies share at least this part of their runs of so many words.
+NEAR_COPY_WORDS, NEAR_COPY_SIMILARITY = 5, 0.8
 
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
@@ -43,7 +45,7 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near copies: the one with the smallest id."""
-    groups = similar_sets.similar_groups(docs)
+    groups = similar_sets.similar_groups(docs, width=NEAR_COPY_WORDS, similarity=NEAR_COPY_SIMILARITY)
     return _without(docs, groups.where("component_id <> doc_id"))
 
 
