@@ -68,7 +68,8 @@ def brute_components(texts, width=3, percent=90):
     return {i: (len(sets[i]), label[i]) for i in sets}
 
 
-def test_near_copies_equal_brute_force(spark):
+@pytest.mark.parametrize("width, percent", [(3, 90), (5, 80)])
+def test_near_copies_equal_brute_force(spark, width, percent):
     rng = np.random.default_rng(3)
     texts = {1: None, 2: "", 3: "ab", 4: "AB", 5: "ab cd", 6: "ab cd"}
     for family in range(4):  # chains of edits, so that some members link only through others
@@ -78,9 +79,14 @@ def test_near_copies_equal_brute_force(spark):
             for at in rng.integers(0, len(words), 1 + family):
                 words[at] = str(rng.choice(WORDS))
             texts[len(texts) + 1] = " ".join(words)
-    got = rows(similar_sets.similar_groups(docs(spark, [(i, t, None) for i, t in texts.items()])),
-               "doc_id", "n_shingles", "component_id")
-    assert got == brute_components(texts)
+    base = [str(w) for w in rng.choice(WORDS, 120)]
+    for edits in rng.integers(1, 6, 60):  # one large group, with many pairs close to the limit
+        words = list(base)
+        for at in rng.integers(0, len(words), edits):
+            words[at] = str(rng.choice(WORDS))
+        texts[len(texts) + 1] = " ".join(words)
+    found = similar_sets.similar_groups(docs(spark, [(i, t, None) for i, t in texts.items()]), width, percent / 100)
+    assert rows(found, "doc_id", "n_shingles", "component_id") == brute_components(texts, width, percent)
 
 
 def test_similar_sets_share_a_signature():
