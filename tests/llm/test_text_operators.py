@@ -142,6 +142,20 @@ def test_repeated_passage_in_other_texts(spark):
     assert row.similarity == pytest.approx(79 / 80)
 
 
+def test_passage_of_common_lines_is_found(spark):
+    rng = np.random.default_rng(5)
+    text = lambda n: [str(w) for w in rng.choice(WORDS, n)]
+    table, wanted = [], set()
+    for i in range(0, 400, 4):
+        one, two = text(30), text(30)
+        table += [(i, " ".join(text(20) + one + text(20)), None), (i + 1, " ".join(text(20) + two + text(20)), None),
+                  (i + 2, " ".join(text(20) + one + two + text(20)), None),
+                  (i + 3, " ".join(text(35) + one + two + text(9)), None)]
+        wanted.add((i + 3, i + 2, 35, 60, 20))
+    got = passages.repeated_passages(docs(spark, table)).collect()
+    assert {(r.doc_id, r.source_doc_id, r.start, r.n_words, r.source_start) for r in got} == wanted
+
+
 def test_archive_gives_back_exact_records(spark, tmp_path):
     page = "é" * 600
     pages = spark.createDataFrame([(1, "http://a/\r\nX: y", page), (2, None, page), (3, "u", "s"), (4, "u", "s"),
