@@ -156,6 +156,16 @@ def test_passage_of_common_lines_is_found(spark):
     assert {(r.doc_id, r.source_doc_id, r.start, r.n_words, r.source_start) for r in got} == wanted
 
 
+def test_every_occurrence_of_a_passage_has_a_row(spark):
+    rng = np.random.default_rng(6)
+    text = lambda n: [str(w) for w in rng.choice(WORDS, n)]
+    notice = text(60)
+    table = docs(spark, [(1, " ".join(text(10) + notice), None),
+                         (2, " ".join(sum((text(40) + notice for _ in range(4)), [])), None)])
+    got = passages.repeated_passages(table).collect()
+    assert sorted((r.start, r.n_words, r.source_start) for r in got) == [(40 + 100 * i, 60, 10) for i in range(4)]
+
+
 def test_archive_gives_back_exact_records(spark, tmp_path):
     page = "é" * 600
     pages = spark.createDataFrame([(1, "http://a/\r\nX: y", page), (2, None, page), (3, "u", "s"), (4, "u", "s"),
