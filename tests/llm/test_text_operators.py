@@ -166,6 +166,21 @@ def test_every_occurrence_of_a_passage_has_a_row(spark):
     assert sorted((r.start, r.n_words, r.source_start) for r in got) == [(40 + 100 * i, 60, 10) for i in range(4)]
 
 
+def test_edited_passages_are_found(spark):
+    rng = np.random.default_rng(7)
+    text = lambda n: [str(w) for w in rng.choice(WORDS, n)]
+    table = []
+    for i in range(0, 1000, 2):
+        shared = text(50 + i % 11)
+        edited = list(shared)
+        for at in rng.choice(np.arange(1, len(shared) - 1), len(shared) // 5, replace=False):
+            edited[at] = f"new{at}"
+        table += [(i, " ".join(text(40) + shared + text(40)), None), (i + 1, " ".join(text(30) + edited + text(30)), None)]
+    got = passages.repeated_passages(docs(spark, table)).collect()
+    assert all(r.source_doc_id == r.doc_id - 1 and r.similarity >= 0.8 for r in got)
+    assert len({r.doc_id for r in got}) >= 0.98 * 500
+
+
 def test_archive_gives_back_exact_records(spark, tmp_path):
     page = "é" * 600
     pages = spark.createDataFrame([(1, "http://a/\r\nX: y", page), (2, None, page), (3, "u", "s"), (4, "u", "s"),
