@@ -3,6 +3,8 @@
 Every word gets a log-odds score: how much likelier it is in toxic than in clean documents.
 The counts behind it are smoothed by Dirichlet priors in two steps: the first six letters of
 a word lean on its first four, and those on all words.  Inflected forms thus share evidence.
+Scripts without spaces between words, such as Chinese and Thai, are read as overlapping pairs of
+characters, each of which counts as a word.
 One linear pass over a document's scores finds all maximal-scoring segments (Ruzzo and
 Tompa's algorithm); the best one stands for the document.
 
@@ -28,6 +30,14 @@ from pairmatch.llm.wordcodes import mix
 #: Words are counted in this many hashed buckets per prefix length, whatever the vocabulary.
 BUCKETS = 1 << 18
 SHORT, LONG = 4, 6
+#: First characters of blocks written without spaces between words, each followed by the block's end.
+UNSPACED = np.array([
+    0x0E00, 0x10A0,  # Thai, Lao, Tibetan, Burmese
+    0x1780, 0x1800, 0x1950, 0x1A00, 0x1A20, 0x1AB0,  # Khmer, Tai
+    0x3005, 0x3008, 0x3040, 0x3130, 0x31A0, 0x31C0, 0x31F0, 0x3200,  # kana, bopomofo
+    0x3400, 0x4DC0, 0x4E00, 0xA000,  # Chinese characters
+    0xA980, 0xAA00, 0xAA60, 0xAAE0,  # Javanese, more Burmese and Tai
+    0xF900, 0xFB00, 0xFF66, 0xFFA0, 0x1AFF0, 0x1B170, 0x20000, 0x40000], dtype=np.uint32)
 #: Weights of the two priors in documents: how much evidence it takes to move a prefix's odds.
 SHORT_PRIOR, LONG_PRIOR = 1.0, 10.0
 #: Cost of every word of a segment, so that segments end where toxic words do.
@@ -80,12 +90,21 @@ def _chunks(texts: list[str | None]) -> Iterator[list[str]]:
 def prefix_buckets(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(short prefix, long prefix, first word of each text) for the words of lower-cased texts.
 
-    Words are runs of ASCII letters and digits and of characters beyond ASCII.
+    Words are runs of ASCII letters and digits and of characters beyond ASCII.  Runs of
+    ``UNSPACED`` characters give one word for each two neighbours, so every character counts.
     """
     chars = np.frombuffer(" ".join([*texts, ""]).encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
-    inside = (chars > 127) | ((chars >= 97) & (chars <= 122)) | ((chars >= 48) & (chars <= 57))
-    edge = np.flatnonzero(np.diff(np.concatenate(([False], inside)).astype(np.int8)))
-    starts, sizes = edge[::2], edge[1::2] - edge[::2]
+    kind = ((chars > 127) | ((chars >= 97) & (chars <= 122)) | ((chars >= 48) & (chars <= 57))).astype(np.int8)
+    high = np.flatnonzero(chars >= UNSPACED[0])
+    kind[high] += (np.searchsorted(UNSPACED, chars[high], side="right") % 2).astype(np.int8)
+    edge = np.flatnonzero(np.diff(np.concatenate(([0], kind, [0])).astype(np.int8)))
+    starts, sizes = edge[:-1], np.diff(edge)
+    starts, sizes = starts[kind[starts] > 0], sizes[kind[starts] > 0]
+    if len(high):
+        pairs = np.where(kind[starts] == 2, np.maximum(sizes - 1, 1), 1)
+        within = np.arange(pairs.sum()) - np.repeat(np.cumsum(pairs) - pairs, pairs)
+        sizes = np.repeat(np.where(kind[starts] == 2, np.minimum(sizes, 2), sizes), pairs)
+        starts = np.repeat(starts, pairs) + within
     code = np.zeros(len(starts), dtype=np.uint64)
     buckets = []
     for i in range(LONG):

@@ -245,6 +245,23 @@ def test_toxic_words_are_learnt(spark):
     assert all(0 <= got[i][1] < 0.7 for i in (1000, 1001))
 
 
+def test_toxic_words_are_learnt_without_spaces(spark):
+    rng = np.random.default_rng(4)
+    toxic = lambda i: i % 5 == 0
+    # Random characters, made up for the test; the last two stand for a toxic word.
+    text = lambda i: "".join([*rng.choice(list("天地人山水火木金土日月星風雨花鳥魚"), 40), *["毒蛇"] * toxic(i)])
+    table = docs(spark, [(i, text(i), None) for i in range(600)])
+    labels = spark.createDataFrame([(i, int(toxic(i))) for i in range(600)], "doc_id long, toxic int")
+    got = rows(toxicity.score_documents(table, labels), "doc_id", "held_out", "score")
+    unseen = [(toxic(i), got[i][1] >= 0.7) for i in range(600) if got[i][0]]
+    assert len(unseen) > 100 and np.mean([a == b for a, b in unseen]) > 0.95
+
+
+def test_every_character_without_spaces_counts():
+    words = lambda text: len(toxicity.prefix_buckets([text])[0])
+    assert [words(t) for t in ("", "山", "山水火木", "ab山水火 cd", "สวัสดี", "über straße")] == [0, 1, 3, 4, 5, 2]
+
+
 def test_toxicity_learns_from_a_bounded_choice_of_labels(spark):
     labels = spark.range(3000).selectExpr("id AS doc_id", "CAST(id % 10 = 0 AS int) AS toxic")
     labels = labels.union(spark.createDataFrame([(1, None), (None, 1)], "doc_id long, toxic int"))
