@@ -17,6 +17,21 @@ ENTRY_LIST = "array<struct<key:string,value:string>>"
 TYPED_ENTRY_LIST = "array<struct<key:string,value:string,is_list:boolean>>"
 
 
+#: From where the last match ended: anything but numbers, whole strings included, then a number.
+#: Nothing is tried twice, so long texts take neither time nor stack.
+BARE_NUMBER = r'(?s)\G((?:[^"0-9-]|"(?:[^"\\]|\\.)*+")*+)(-?[0-9][0-9.eE+-]*+)'
+#: Texts without this hold no bare number.
+MAYBE_BARE_NUMBER = r"[:,\[]\s*-?[0-9]"
+
+
+def exact_numbers(col: Column) -> Column:
+    """Put the bare numbers of a JSON text in quotes, so that they keep their spelling.
+
+    Parsed as numbers, ``5.50`` would come back as ``5.5`` and long ones lose digits.
+    """
+    return F.when(col.rlike(MAYBE_BARE_NUMBER), F.regexp_replace(col, BARE_NUMBER, '$1"$2"')).otherwise(col)
+
+
 def _first_position_last_value(entries: Column, entry_list: str = ENTRY_LIST) -> Column:
     """Map entries with repeated keys collapsed: first position, last value.
 
@@ -33,7 +48,7 @@ def _first_position_last_value(entries: Column, entry_list: str = ENTRY_LIST) ->
 
 def parse_categories(col: Column) -> Column:
     """JSON object -> ``map<string,string>`` (level -> name); null if not an object."""
-    raw = F.from_json(col, RAW_MAP)
+    raw = F.from_json(exact_numbers(col), RAW_MAP)
     return F.when(raw.isNull(), F.lit(None)).otherwise(
         F.map_from_entries(_first_position_last_value(F.map_entries(raw))))
 
@@ -50,10 +65,11 @@ def parse_attributes(col: Column) -> Column:
     """JSON object -> ``map<string,array<string>>``; null if not an object.
 
     A scalar becomes a one-element list, an empty list stays empty, a JSON null is an
-    empty list, and JSON numbers become their shortest text.  A string that looks like a list, such
+    empty list, and JSON numbers become their text as written.  A string that looks like a list, such
     as ``"[1]"``, is a scalar: the raw texts don't tell the two apart, so the types come
     from a second parse.
     """
+    col = exact_numbers(col)
     raw = F.from_json(col, RAW_MAP)
     is_list = F.coalesce(
         F.transform(F.map_values(F.from_json(col, TYPED_MAP)),

@@ -14,28 +14,29 @@ meaning; swap in a learned encoder for semantic similarity.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 DEFAULT_DIM = 128
+#: Words as the built-in encoders read them in lower-cased text.
+WORD = re.compile(r"[^\W]{2,}")
 BATCH_SIZE = 256
 
 
 def hashed_token_encoder(dim: int = DEFAULT_DIM):
     """``make_predict_fn`` for the hashed-token encoder of width ``dim``."""
     def make_predict_fn():
-        import re
         import zlib
 
         import numpy as np
 
-        token = re.compile(r"[^\W]{2,}")
-
         def predict(texts):
             out = np.zeros((len(texts), dim), dtype=np.float32)
             for row, doc in enumerate(texts):
-                for tok in token.findall(str(doc).lower()):
+                for tok in WORD.findall(str(doc).lower()):
                     h = zlib.crc32(tok.encode("utf-8"))
                     out[row, h % dim] += 1.0 if (h >> 31) & 1 == 0 else -1.0
             norms = np.linalg.norm(out, axis=1, keepdims=True)
@@ -45,6 +46,25 @@ def hashed_token_encoder(dim: int = DEFAULT_DIM):
     return make_predict_fn
 
 
+#: Texts by whose vectors two encoders are told apart.
+PROBES = ("", "a", "Samsung Galaxy S21 128 GB", "красная кружка 0,5 л", "12345", "x-12 (new)", "²½ ёж",
+          "The quick brown fox jumps over the lazy dog")
+
+
+def fingerprint(make_predict_fn=None, dim: int = DEFAULT_DIM) -> str:
+    """A digest of what an encoder does: of its vectors for ``PROBES``, to three places.
+
+    It needs neither a name nor a version, so a changed model folder or setting shows as well.
+    """
+    import hashlib
+
+    import numpy as np
+
+    vectors = (make_predict_fn or hashed_token_encoder(dim))()(np.array(PROBES, dtype=object))
+    exact = np.round(np.asarray(vectors, dtype=np.float64), 3) + 0.0
+    return hashlib.sha256(repr(exact.shape).encode() + exact.tobytes()).hexdigest()
+
+
 def encoder_udf(make_predict_fn=None, dim: int = DEFAULT_DIM, batch_size: int = BATCH_SIZE):
     from pyspark.ml.functions import predict_batch_udf
     return predict_batch_udf(

@@ -75,9 +75,7 @@ FEATURES = {
         lambda fitted: similarity.article_match(
             F.col("l_article"), F.col("r_article"))),
     "numeric_cos": _f("numeric_cos", [ATTRIBUTES], "num",
-        lambda fitted: numeric.cosine(
-            numeric.standardized(F.col("l_num"), fitted.numeric),
-            numeric.standardized(F.col("r_num"), fitted.numeric)), ["numeric"]),
+        lambda fitted: numeric.cosine(F.col("l_num"), F.col("r_num"), fitted.numeric), ["numeric"]),
     "numeric_vectors": _f("numeric_vectors", [ATTRIBUTES], "num",
         lambda fitted: _concat(
             numeric.standardized(F.col("l_num"), fitted.numeric),
@@ -170,8 +168,11 @@ class FeaturePipeline:
             return None
         return set().union(*[f.columns for f in self.features])
 
-    def _uses(self, *names) -> bool:
-        return any(f.name in names for f in self.features)
+    def _reads(self, column: str) -> bool:
+        """Whether a feature reads a prepared listing column.  One that doesn't say which
+        it reads gets the encoded ones only if it needs the encoder."""
+        return any(column in f.columns if f.columns is not None
+                   else "encoder" in f.needs or not column.endswith("_enc") for f in self.features)
 
     def fit(self, train_pairs: DataFrame, attributes: DataFrame,
             corpus: DataFrame | None = None) -> Fitted:
@@ -213,22 +214,21 @@ class FeaturePipeline:
             if "tfidf" in needs:
                 rows = tfidf.with_weights(rows, fitted.vocabulary, "attr_row")
             if "numeric" in needs:
-                rows = rows.withColumn("num", numeric.values_vector(
-                    F.col("attr_map"), list(fitted.numeric.keys)))
-            if self._uses("encoded_text_cos", "encoded_attribute_concat"):
+                rows = numeric.with_values(rows, fitted.numeric)
+            if self._reads("text_enc"):
                 rows = encoding.encode(rows, "text", "text_enc", fitted.encoder, fitted.encoder_dim)
             if keep_raw:
                 rows = (rows.withColumnRenamed("raw_categories", "categories")
                         .withColumnRenamed("raw_attributes", "attributes"))
-            parts.append(rows.drop("text"))
+            parts.append(rows if self.columns and "text" in self.columns else rows.drop("text"))
         if TEXT in self.tables or keep_raw:
             t = items.text_rows(text)
-            if self._uses("encoded_name_cos", "encoded_description_cos", "encoded_text_concat"):
-                t = encoding.encode(t, "name", "name_enc", fitted.encoder, fitted.encoder_dim)
-                t = encoding.encode(t, "description_or_name", "desc_enc", fitted.encoder,
-                                    fitted.encoder_dim)
-            parts.append(t.drop("description_or_name") if keep_raw
-                         else t.drop("name", "description", "description_or_name"))
+            for source, encoded in (("name", "name_enc"), ("description_or_name", "desc_enc")):
+                if self._reads(encoded):
+                    t = encoding.encode(t, source, encoded, fitted.encoder, fitted.encoder_dim)
+            asked = self.columns or set()
+            parts.append(t.drop("description_or_name") if keep_raw else t.drop(
+                *({"name", "description", "description_or_name"} - asked)))
         if IMAGES in self.tables or keep_raw:
             parts.append(items.image_rows(images, keep_raw))
         listings = pairs.join_listing_tables(*parts)

@@ -35,14 +35,13 @@ def cleaned_values(attributes: Column) -> Column:
 def attribute_rows(attributes: DataFrame, article_key: str = ARTICLE_KEY) -> DataFrame:
     """One row per ``listing_attributes`` row with everything the pair features need.
 
-    ``attr_row`` tells repeated rows of one listing apart; it is assigned from the scan
-    order, which is fixed for a given set of files.  Columns other than the two JSON
-    texts are carried through.
+    ``attr_row`` names what the two JSON texts say, so equal rows have equal names in every run.
+    Columns other than these texts are carried through.
     """
     carried = [c for c in attributes.columns if c not in ("item_id", "categories", "attributes")]
     parsed = attributes.select(
         "item_id", *carried,
-        F.monotonically_increasing_id().alias("attr_row"),
+        F.md5(F.to_json(F.struct("categories", "attributes"))).alias("attr_row"),
         json_maps.parse_categories(F.col("categories")).alias("cat_map"),
         json_maps.parse_attributes(F.col("attributes")).alias("attr_map"),
     )

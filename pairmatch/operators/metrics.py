@@ -16,6 +16,8 @@ Definitions (tied scores form one point):
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -63,13 +65,14 @@ def _with_score_range(per_score: DataFrame, ranges: int) -> DataFrame:
 
     Ranges are cut at approximate quantiles of the distinct scores, so each holds about
     the same number of them however the scores cluster; the cut list has at most
-    ``ranges - 1`` values, and ``Bucketizer`` finds a score's range by binary search.
+    ``ranges - 1`` values, and ``Bucketizer`` finds a score's range by binary search.  NaN
+    ranks above all other scores, as Spark sorts it, and gets the range after the last.
     """
     probs = [i / ranges for i in range(1, ranges)]
     cuts = per_score.select(F.percentile_approx("score", probs, 10 * ranges)).first()[0] or []
-    if not cuts:  # no scores at all
-        return per_score.withColumn("_r", F.lit(0))
-    splits = [float("-inf"), *sorted({float(c) for c in cuts}), float("inf")]
+    splits = [float("-inf"), *sorted({float(c) for c in cuts if math.isfinite(c)}), float("inf")]
+    if len(splits) == 2:  # hardly any scores; Bucketizer wants two ranges
+        splits.insert(1, 0.5)
     bucketed = Bucketizer(splits=splits, inputCol="score", outputCol="_rd",
                           handleInvalid="keep").transform(per_score)
     return bucketed.withColumn("_r", F.col("_rd").cast("int")).drop("_rd")

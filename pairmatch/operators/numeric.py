@@ -7,11 +7,13 @@ non-numeric row must come before the earliest numeric one.
 
 Standardisation weighs each listing by the number of pair sides it fills (all sides of
 all labelled pairs; unknown listings count as zeros) and uses the population deviation;
-a constant attribute scales by 1.
+a constant attribute scales by 1.  Most listings have few of the numeric attributes, so only
+values other than 0 are ever stored or compared.
 """
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -19,6 +21,8 @@ from pyspark.sql import functions as F
 
 from pairmatch.functions import json_maps, text, vectors
 from pairmatch.operators.items import ARTICLE_KEY
+from pairmatch.session import run_dir
+from pairmatch.sources import files
 
 # Unsigned decimal: digits, optionally a dot and more digits; nothing else, no spaces.
 NUMBER = r"^[0-9]+(\.[0-9]+)?\z"
@@ -55,20 +59,28 @@ def discover(attributes: DataFrame, order_col: str = "item_id",
 
 @dataclass(frozen=True)
 class NumericAttributes:
-    """A fitted numeric-attribute list with per-slot statistics."""
-    keys: tuple
-    means: tuple
-    scales: tuple
+    """The numeric attributes of a catalog: ``attribute, slot, mean, scale, constant`` rows.
 
-    @property
-    def width(self) -> int:
-        return len(self.keys)
+    They stay a table, however many there are; only their number and ``square``, the squared
+    length of the standardised vector of a listing without any of them, are plain numbers.
+    """
+    table: DataFrame
+    width: int
+    square: float
+
+    @staticmethod
+    def of(table: DataFrame) -> NumericAttributes:
+        width, square = table.agg(F.count(F.lit(1)), F.sum(_base() * _base())).first()
+        return NumericAttributes(table, width, float(square or 0.0))
+
+    def column(self, name: str) -> tuple:
+        """One value per attribute, by slot."""
+        return tuple(r[0] for r in self.table.orderBy("slot").select(name).collect())
 
-    def table(self, spark) -> DataFrame:
-        rows = [(k, i, float(m), float(s)) for i, (k, m, s)
-                in enumerate(zip(self.keys, self.means, self.scales))]
-        return spark.createDataFrame(
-            rows, "attribute string, slot int, mean double, scale double")
+
+def _base() -> Column:
+    """How far a value of 0 lies below the mean; an attribute that never varied tells nothing."""
+    return F.when(F.col("constant"), vectors.zero()).otherwise(F.col("mean") / F.col("scale"))
 
 
 def parse_number(value: Column) -> Column:
@@ -111,55 +123,97 @@ def side_weights(pairs: DataFrame) -> DataFrame:
             .groupBy("item_id").agg(F.count(F.lit(1)).alias("sides")))
 
 
-def standardize(pairs: DataFrame, attributes: DataFrame, keys) -> DataFrame:
-    """Per-attribute mean, population deviation and scale over all pair sides."""
-    spark = pairs.sparkSession
-    width = len(keys)
-    if width == 0:
-        return spark.createDataFrame(
-            [], "attribute string, slot int, mean double, std double, scale double")
-    rows = (attributes.select("item_id", json_maps.parse_attributes(F.col("attributes")).alias("m"))
-            .select("item_id", values_vector(F.col("m"), keys).alias("x")))
-    weighted = (side_weights(pairs).join(rows, "item_id", "left")
-                .select("sides", F.coalesce("x", vectors.zeros(width)).alias("x")))
-    long = weighted.select("sides", F.posexplode("x").alias("slot", "v"))
-    means = long.groupBy("slot").agg(
-        (F.sum(F.col("sides") * F.col("v")) / F.sum("sides")).alias("mean"),
-        F.sum("sides").alias("n"))
-    spread = (long.join(F.broadcast(means), "slot")
-              .groupBy("slot", "mean", "n")
-              .agg(F.sum(F.col("sides") * (F.col("v") - F.col("mean")) ** 2).alias("ss")))
-    keys_df = spark.createDataFrame(list(enumerate(keys)), "slot int, attribute string")
-    std = F.sqrt(F.col("ss") / F.col("n"))
-    return (spread.join(F.broadcast(keys_df), "slot")
-            .select("attribute", F.col("slot").cast("int"), "mean", std.alias("std"),
-                    F.when(std == 0, F.lit(1.0)).otherwise(std).alias("scale")))
+def standardize(pairs: DataFrame, attributes: DataFrame, discovered: DataFrame) -> DataFrame:
+    """Per-attribute mean, population deviation and scale over all pair sides.
+
+    Only values other than 0 are read; all other sides count as zeros.  ``constant`` marks
+    attributes with the same value on every side: their deviation is 0 and their scale 1.
+    """
+    sides = side_weights(pairs)
+    # Every stored row of a listing counts on each of its sides.
+    total = (sides.join(attributes.select("item_id"), "item_id", "left").agg(F.sum("sides")).first()[0]) or 0
+    parsed = attributes.select("item_id", json_maps.parse_attributes(F.col("attributes")).alias("m"))
+    used = (_entries(parsed, "item_id", "m").join(discovered.select("attribute", "slot"), "attribute")
+            .join(sides, "item_id"))
+    n, v = F.col("sides"), F.col("value")
+    sums = used.groupBy("attribute").agg(F.sum(n).alias("n"), (F.sum(n * v) / total).alias("mean"),
+                                         F.min(v).alias("least"), F.max(v).alias("most"))
+    spread = used.join(sums.select("attribute", "mean"), "attribute").groupBy("attribute").agg(
+        F.sum(n * (v - F.col("mean")) ** 2).alias("squares"))
+    rest = F.lit(total) - F.col("n")
+    constant = F.col("n").isNull() | ((rest == 0) & (F.col("least") == F.col("most")))
+    std = F.when(constant, vectors.zero()).otherwise(
+        F.sqrt((F.col("squares") + rest * F.col("mean") ** 2) / total))
+    return (discovered.select("attribute", "slot").join(sums, "attribute", "left").join(spread, "attribute", "left")
+            .select("attribute", F.col("slot").cast("int"),
+                    F.when(constant & F.col("n").isNotNull(), F.col("least")).otherwise(
+                        F.coalesce("mean", vectors.zero())).alias("mean"),
+                    std.alias("std"), F.when(constant, F.lit(1.0)).otherwise(std).alias("scale"),
+                    constant.alias("constant")))
 
 
 def fit(pairs: DataFrame, attributes: DataFrame, discover_from: DataFrame | None = None,
         order_col: str = "item_id", exclude_key: str = ARTICLE_KEY) -> NumericAttributes:
     """Discover the numeric keys and fit their statistics over the pair sides."""
-    keys = attribute_list(discover(discover_from if discover_from is not None else attributes,
-                                   order_col, exclude_key))
-    stats = standardize(pairs, attributes, keys).orderBy("slot").collect()
-    return NumericAttributes(tuple(keys), tuple(r["mean"] for r in stats),
-                             tuple(r["scale"] for r in stats))
+    spark = pairs.sparkSession
+    found = files.stored(discover(attributes if discover_from is None else discover_from, order_col, exclude_key),
+                         run_dir(spark, "numeric_keys"))
+    stats = standardize(pairs, attributes, found).select("attribute", "slot", "mean", "scale", "constant")
+    return NumericAttributes.of(files.stored(stats, run_dir(spark, "numeric_statistics")))
+
+
+def _entries(rows: DataFrame, key: str, attr_map: str) -> DataFrame:
+    """``key``, ``attribute``, ``value`` for all first values that are numbers other than 0."""
+    return (rows.select(key, F.explode(F.map_entries(attr_map)).alias("e"))
+            .select(key, F.col("e.key").alias("attribute"),
+                    parse_number(F.try_element_at(F.col("e.value"), F.lit(1))).alias("value"))
+            .where("value <> 0"))
+
+
+def with_values(rows: DataFrame, fitted: NumericAttributes, key: str = "attr_row", attr_map: str = "attr_map",
+                out: str = "num") -> DataFrame:
+    """``rows`` plus ``out``, the numeric attributes that differ from 0, ready to be compared.
+
+    ``out`` holds ``values`` (slot to value / scale) and two sums over them: ``square`` of the values
+    and ``along`` of their products with the means.  Rows with equal ``key`` hold equal maps.
+    """
+    used = _entries(rows, key, attr_map).join(
+        fitted.table.where("NOT constant").select("attribute", "slot", "scale", _base().alias("base")), "attribute")
+    entry = F.struct("slot", (F.col("value") / F.col("scale")).alias("y"), "base")
+    total = lambda f: F.aggregate("es", vectors.zero(), lambda acc, e: acc + f(e))
+    packed = used.groupBy(key).agg(F.sort_array(F.collect_set(entry)).alias("es")).select(key, F.struct(
+        F.map_from_entries(F.transform("es", lambda e: F.struct(e["slot"], e["y"]))).alias("values"),
+        total(lambda e: e["y"] * e["y"]).alias("square"),
+        total(lambda e: e["y"] * e["base"]).alias("along")).alias(out))
+    return rows.join(packed, key, "left")
 
 
 def standardized(values: Column, fitted: NumericAttributes) -> Column:
-    """``(x - mean) / scale`` per slot; a missing vector counts as all zeros."""
-    if fitted.width == 0:
-        return F.array().cast("array<double>")
-    means = F.array(*[F.lit(float(m)) for m in fitted.means])
-    scales = F.array(*[F.lit(float(s)) for s in fitted.scales])
-    x = F.coalesce(values, vectors.zeros(fitted.width))
-    return F.transform(x, lambda v, i: (v - means[i]) / scales[i])
-
-
-def cosine(zl: Column, zr: Column, tolerance: float = 1e-12) -> Column:
-    """Cosine of standardised vectors; 0 when a squared norm is within ``tolerance`` of 0."""
-    sl = F.aggregate(zl, vectors.zero(), lambda acc, v: acc + v * v)
-    sr = F.aggregate(zr, vectors.zero(), lambda acc, v: acc + v * v)
-    d = vectors.dot(zl, zr)
-    return F.coalesce(F.when((F.abs(sl) > tolerance) & (F.abs(sr) > tolerance),
-                             d / (F.sqrt(sl) * F.sqrt(sr))), vectors.zero())
+    """``(x - mean) / scale`` in every slot; a missing listing counts as all zeros."""
+    base = [0.0 if c else m / s for m, s, c in zip(*map(fitted.column, ("mean", "scale", "constant")))]
+    # One array literal, whatever its length.
+    return F.transform(F.from_json(F.lit(json.dumps(base)), "array<double>"), lambda b, i: F.coalesce(
+        F.try_element_at(values["values"], i.cast("int")), vectors.zero()) - b)
+
+
+def cosine(left: Column, right: Column, fitted: NumericAttributes, tolerance: float = 1e-12) -> Column:
+    """Cosine of the standardised vectors, without writing them out.
+
+    With ``y = x / scale`` and ``b = mean / scale`` the product is
+    ``sum(yl * yr) - sum(yl * b) - sum(yr * b) + sum(b * b)``, where the first three sums need only
+    values other than 0 and the last is the same for all pairs.  0 when a squared length
+    is within ``tolerance`` of 0, measured against the sums it comes from where they are above 1.
+    """
+    none = F.create_map().cast("map<int,double>")
+    part = lambda side, name: F.coalesce(side[name], vectors.zero())
+    common = F.map_zip_with(F.coalesce(left["values"], none), F.coalesce(right["values"], none),
+                            lambda k, a, b: F.coalesce(a * b, vectors.zero()))
+    dot = (F.aggregate(F.map_values(common), vectors.zero(), lambda acc, x: acc + x)
+           - part(left, "along") - part(right, "along") + fitted.square)
+
+    def length(side):
+        squared = part(side, "square") - 2 * part(side, "along") + fitted.square
+        enough = tolerance * F.greatest(part(side, "square") + fitted.square, F.lit(1.0))
+        return F.when(squared > enough, F.sqrt(squared))
+
+    return F.coalesce(dot / (length(left) * length(right)), vectors.zero())

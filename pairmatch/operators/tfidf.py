@@ -13,25 +13,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pairmatch.functions import text, vectors
-from pairmatch.functions.lambdas import let
 
 MAX_TERMS = 3000
 def empty_weights() -> Column:
     return F.create_map().cast("map<string,double>")
 
 
-def term_occurrences(doc: Column) -> Column:
-    """``array<struct<term, n>>``: each distinct token of ``doc`` with its count."""
-    return let(text.tokens(doc), lambda toks: F.transform(
-        F.array_distinct(toks),
-        lambda t: F.struct(t.alias("term"), F.size(F.filter(toks, lambda x: x == t)).alias("n"))))
-
-
 def term_statistics(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """``term, tf, df``: total occurrences and number of documents containing each term."""
-    occ = docs.select(F.explode(term_occurrences(F.col(text_col))).alias("o"))
-    return occ.groupBy(F.col("o.term").alias("term")).agg(
-        F.sum("o.n").cast("long").alias("tf"), F.count(F.lit(1)).alias("df"))
+    words = docs.select(text.tokens(F.col(text_col)).alias("words"))
+    # Each word counts as one use, and once more, as a document, where it is new to the text.
+    uses = F.transform("words", lambda w: F.struct(w.alias("term"), F.lit(1).alias("tf"), F.lit(0).alias("df")))
+    texts = F.transform(F.array_distinct("words"),
+                        lambda w: F.struct(w.alias("term"), F.lit(0).alias("tf"), F.lit(1).alias("df")))
+    return words.select(F.explode(F.concat(uses, texts)).alias("o")).groupBy(F.col("o.term").alias("term")).agg(
+        F.sum("o.tf").alias("tf"), F.sum("o.df").alias("df"))
 
 
 def top_terms(docs: DataFrame, k: int = MAX_TERMS, text_col: str = "text") -> DataFrame:
@@ -60,12 +56,12 @@ def weights(docs: DataFrame, vocabulary: DataFrame, key_col: str,
             text_col: str = "text") -> DataFrame:
     """``key_col, weights`` for documents holding at least one vocabulary term.
 
-    The vocabulary is broadcast; it is bounded by ``max_terms`` rows.
+    The vocabulary is broadcast; it is bounded by ``max_terms`` rows.  Rows that share a key
+    hold the same text, and so get the same weights.
     """
-    occ = docs.select(key_col, F.explode(term_occurrences(F.col(text_col))).alias("o"))
-    scored = (occ.join(F.broadcast(vocabulary.select("term", "idf")),
-                       F.col("o.term") == F.col("term"))
-              .select(key_col, "term", (F.col("o.n") * F.col("idf")).alias("w")))
+    words = docs.select(key_col, F.explode(text.tokens(F.col(text_col))).alias("term"))
+    scored = (words.join(F.broadcast(vocabulary.select("term", "idf")), "term")
+              .groupBy(key_col, "term").agg((F.count(F.lit(1)) * F.first("idf")).alias("w")))
     grouped = scored.groupBy(key_col).agg(
         F.collect_list(F.struct("term", "w")).alias("ws"),
         F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("norm"))

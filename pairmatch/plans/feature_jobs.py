@@ -144,8 +144,8 @@ def extract_numeric_attributes(spark, tables_dir):
 
 def standardize_numeric_attributes(spark, tables_dir):
     cat = Catalog(spark, tables_dir)
-    keys = numeric.attribute_list(numeric.discover(cat.attributes))
-    return numeric.standardize(cat.pairs, cat.attributes, keys)
+    found = files.stored(numeric.discover(cat.attributes), run_dir(spark, "numeric_keys"))
+    return numeric.standardize(cat.pairs, cat.attributes, found).drop("constant")
 
 
 def encode_text(spark, tables_dir, make_encoder=None, dim: int = encoding.DEFAULT_DIM):

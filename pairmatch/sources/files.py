@@ -45,6 +45,8 @@ def stored(df: DataFrame, path: str) -> DataFrame:
 EXACT_TEXT = {"header": True, "escape": '"', "nullValue": "\x00", "emptyValue": "",
               "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
+EMPTY_IS_MISSING = EXACT_TEXT | {"nullValue": ""}
+
 
 def write_partitions(df: DataFrame, path: str, partition_by) -> None:
     """Overwrite only the partitions present in ``df``; other partitions stay."""
@@ -74,14 +76,16 @@ def read_predictions(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_labels_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Labels from CSV with header; an empty category, quoted or not, is a missing one."""
     from pairmatch.sources.schemas import EVAL_LABELS
-    return spark.read.schema(EVAL_LABELS).options(**EXACT_TEXT, multiLine=True).csv(path)
+    rows = spark.read.schema(EVAL_LABELS).options(**EMPTY_IS_MISSING, multiLine=True).csv(path)
+    return rows.withColumn("category", F.nullif("category", F.lit("")))
 
 
 def write_labels_csv(df: DataFrame, path: str) -> None:
-    """Labels with header; category text comes back as it was, an empty one as null."""
-    (df.select("left_id", "right_id", "target", F.nullif("category", F.lit("")).alias("category"))
-     .write.mode("overwrite").options(**EXACT_TEXT, quoteAll=True).csv(path))
+    """Labels with header; category text comes back as it was, a missing one is an empty field."""
+    (df.select("left_id", "right_id", "target", "category")
+     .write.mode("overwrite").options(**EMPTY_IS_MISSING).csv(path))
 
 
 def write_attribute_list(discovered: DataFrame, path: str) -> None:

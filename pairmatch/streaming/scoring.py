@@ -35,9 +35,8 @@ def score_pair_files(spark: SparkSession, incoming_dir: str, tables_dir: str,
     """
     cat = Catalog(spark, tables_dir)
     saved = models.SavedMatcher(matcher_path)
-    meta = saved.meta(spark)
     fitted = saved.load_fitted(spark)
-    pipe = FeaturePipeline(meta["preset"])
+    pipe = FeaturePipeline(saved.load_features(spark))
     work = run_dir(spark, "stream_scoring")
     files.write_parquet(pipe.listing_table(fitted, cat.attributes, cat.text, cat.images),
                         f"{work}/listings")

@@ -61,9 +61,9 @@ def test_golden_values(features, name):
 
 def test_numeric_statistics(features):
     _, fitted = features
-    assert fitted.numeric.keys == ("Вес", "Длина")
-    assert fitted.numeric.means == pytest.approx((133.333333, 0.833333), abs=1e-6)
-    assert fitted.numeric.scales == pytest.approx((74.535599, 1.178511), abs=1e-6)
+    assert fitted.numeric.column("attribute") == ("Вес", "Длина")
+    assert fitted.numeric.column("mean") == pytest.approx((133.333333, 0.833333), abs=1e-6)
+    assert fitted.numeric.column("scale") == pytest.approx((74.535599, 1.178511), abs=1e-6)
 
 
 def test_tfidf_vocabulary_has_eleven_terms(features):
