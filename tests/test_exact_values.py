@@ -33,7 +33,7 @@ def test_an_empty_category_is_missing_however_it_is_written(spark, tmp_path):
 def test_nan_scores_rank_first(spark):
     nan = float("nan")
     rows = spark.createDataFrame([(1, nan), (0, 0.9), (1, 0.8)], "target int, score double")
-    points = sorted(metrics.pr_curve(rows).collect(), key=lambda r: r.recall)
+    points = sorted(metrics.pr_curve(rows).collect(), key=lambda r: (r.recall, -r.precision))
     assert math.isnan(points[0].threshold) and [(r.precision, r.recall) for r in points] == [(1, .5), (.5, .5), (2 / 3, 1)]
     assert metrics.pr_auc(rows.where("isnan(score)")).first()[0] == 1
     assert metrics.pr_curve(rows.limit(0)).count() == 0
