@@ -6,24 +6,24 @@ domain is cut into more partitions than ``k`` differences can spoil, each partit
 parts, and every subset of the parts that may survive gives one signature.  Two sets that
 are similar enough thus share a signature for certain.
 
-Sets that share one are compared, but never all with all: each group's most connected set
-is compared with the others.  Where that leaves a group in several components, small groups
-are finished pair by pair.  In large ones every set is described by its differences from the
-set in the middle.  Two similar sets must share most of these, so groups by rare common
-differences replace the old group, and the comparison starts again on them, until no group
-lies in several components.  Every round takes the middle out of each group, so this ends.
+Sets that share one are compared, but never all with all.  A few words of bits travel with
+each set and show in how many elements two sets differ at least; only pairs that pass this are
+compared exactly.  Each group's members are first compared with the one that shares the most
+signatures.  Where that leaves a group in several components, the members outside its largest
+one are tried on all others, nearest first.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pairmatch.llm.corpus import read, stored
+from pairmatch.llm.corpus import SPACES, read, stored
 from pairmatch.llm.wordcodes import chunks, mix, shingle_codes, word_codes
 from pairmatch.operators.components import connected
 
@@ -31,29 +31,37 @@ SHINGLE_WORDS = 3
 SIMILARITY = 0.9
 #: Differences a partition may have, and its parts; each way to leave out one part is a signature.
 SPOILT, PARTS = 1, 3
-#: Groups up to this size are finished pair by pair.
-SMALL_GROUP = 32
+#: Partitions beyond those that can be spoilt, as a share of them.
+SPARE = 0.25
+#: Sets are compared with a group's hub if they meet it this part of the times they must.
+FAIR_PART = 4
+#: 64-bit words of a set's parity.
+PARITY_WORDS = 8
 ROWS_PER_BATCH = 2000
 
 
 def band_differences(band: int, similarity: float) -> int:
     """Most elements by which two similar sets of a band can differ."""
-    largest = math.floor(similarity ** (-2 * (band + 1)) + 1e-6)
+    largest = math.floor(similarity ** -(band + 1) + 1e-6)
     return math.floor(2 * largest * (1 - similarity) / (1 + similarity) + 1e-9)
 
 
 def size_bands(size: int, similarity: float) -> list[int]:
     """The band of a size, and the next one if a similar set may lie there."""
-    width = 1 / similarity**2
+    width = 1 / similarity
     band = math.floor(math.log(size) / math.log(width) + 1e-9)
     return [band, band + 1] if size / similarity >= width ** (band + 1) - 1e-6 else [band]
 
 
-def signatures(codes: np.ndarray, similarity: float) -> np.ndarray:
-    """The PartEnum signatures of one set of distinct 64-bit codes."""
-    found = []
+def signatures(codes: np.ndarray, similarity: float) -> tuple[np.ndarray, int]:
+    """The PartEnum signatures of one set of distinct 64-bit codes.
+
+    Also returns how many of them any similar set has at least.
+    """
+    found, common = [], []
     for band in size_bands(len(codes), similarity) if len(codes) else ():
-        n = -(-(band_differences(band, similarity) + 1) // (SPOILT + 1))
+        spoilt = band_differences(band, similarity) // (SPOILT + 1)
+        n = spoilt + 2 + math.ceil(SPARE * spoilt)
         spread = mix(codes ^ np.uint64(band + 1))
         part = (spread % np.uint64(n * PARTS)).astype(np.int64)
         order = np.argsort(part, kind="stable")
@@ -62,139 +70,229 @@ def signatures(codes: np.ndarray, similarity: float) -> np.ndarray:
         parts = (sums[edge[1:]] - sums[edge[:-1]]).reshape(n, PARTS)
         rest = (parts.sum(axis=1, keepdims=True) - parts).ravel()  # all parts of a partition but one
         place = np.arange(n * PARTS, dtype=np.uint64) + (np.uint64(band + 1) << np.uint64(40))
-        found.append(mix(mix(rest) + mix(place)))
-    return np.concatenate(found) if found else np.zeros(0, np.uint64)
+        # Signatures of parts without any element say nothing, and unrelated sets share them.  Of two
+        # similar sets, ``n - spoilt`` partitions survive.  If that is more than either has with
+        # such signatures, the two share another one, so only sets with too many keep them.
+        held = np.diff(edge).reshape(n, PARTS)
+        filled = held.sum(axis=1, keepdims=True) > held
+        common.append(n - spoilt - int((~filled).any(axis=1).sum()))
+        found.append(mix(mix(rest) + mix(place))[filled.ravel() | (common[-1] <= 0)])
+    return (np.concatenate(found), max(min(common), 1)) if found else (np.zeros(0, np.uint64), 1)
 
 
-def _sets(docs: DataFrame, width: int, schema: str, describe) -> DataFrame:
-    """Apply ``describe`` to each document's array of distinct shingle codes."""
+def parity(codes: np.ndarray) -> np.ndarray:
+    """``PARITY_WORDS`` words of bits; each tells if an odd number of codes falls on it.
 
-    def run(batches):
+    A code that only one of two sets holds turns one bit, so two sets differ in at least as
+    many codes as their parities differ in bits.
+    """
+    bits = np.bincount((mix(codes + np.uint64(1)) % np.uint64(64 * PARITY_WORDS)).astype(np.int64),
+                       minlength=64 * PARITY_WORDS) & 1
+    return np.packbits(bits.astype(np.uint8)).view(np.int64)
+
+
+def _per_text(batches: Iterator[pd.DataFrame], width: int) -> Iterator[tuple[np.ndarray, list[np.ndarray]]]:
+    """(nodes, sets of codes) of different texts, some thousand at a time."""
+    for batch in batches:
+        batch = batch.drop_duplicates("node")
+        for at in range(0, len(batch), ROWS_PER_BATCH):
+            piece = batch.iloc[at:at + ROWS_PER_BATCH]
+            yield piece.node.to_numpy(), [np.unique(shingle_codes(w, width))
+                                          for _, raw in chunks(piece.text.tolist()) for w in word_codes(raw)]
+
+
+def _shared_signatures(texts: DataFrame, width: int, similarity: float) -> DataFrame:
+    """``grp``, ``node``: the signatures that several texts have, and which texts have them.
+
+    Most signatures stand in one text only.  They travel packed, many in one row, and are
+    left out as soon as a task has seen all that could equal them.
+    """
+    buckets = 4 * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def pack(batches):
+        for nodes, sets in _per_text(batches, width):
+            found = [signatures(c, similarity)[0] for c in sets]
+            codes = np.concatenate(found)
+            owner = np.repeat(nodes, [len(f) for f in found])
+            bucket = (codes % np.uint64(buckets)).astype(np.int64)
+            order = np.argsort(bucket, kind="stable")
+            edge = np.searchsorted(bucket[order], np.arange(buckets + 1))
+            used = np.flatnonzero(np.diff(edge))
+            # Six bytes of a signature, beside its bucket, tell it from any other well enough:
+            # texts that meet by chance are compared in vain, none is missed.
+            rest = (codes // np.uint64(buckets))[order].astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6]
+            owner = owner[order]
+            yield pd.DataFrame({"bucket": used,
+                                "codes": [rest[edge[i]:edge[i + 1]].tobytes() for i in used],
+                                "nodes": [owner[edge[i]:edge[i + 1]].tobytes() for i in used]})
+
+    def unpack(batches):
+        """Holds each signature once, with its first text until a second one comes."""
+        seen = np.zeros(0, dtype=np.uint64)
+        first = np.zeros(0, dtype=np.int64)
+        alone = np.zeros(0, dtype=bool)
         for batch in batches:
-            for at in range(0, len(batch), ROWS_PER_BATCH):
-                piece = batch.iloc[at:at + ROWS_PER_BATCH]
-                out = [describe(np.unique(shingle_codes(w, width)))
-                       for _, raw in chunks(piece.text.tolist()) for w in word_codes(raw)]
-                yield pd.DataFrame({"doc_id": piece.doc_id.to_numpy(), "n": [o[0] for o in out],
-                                    "codes": [o[1].view(np.int64) for o in out]})
+            raw = np.frombuffer(b"".join(batch.codes), dtype=np.uint8).reshape(-1, 6)
+            codes = np.zeros((len(raw), 8), dtype=np.uint8)
+            codes[:, :6] = raw
+            bucket = np.repeat(batch.bucket.to_numpy(), [len(c) // 6 for c in batch.codes]).astype(np.uint64)
+            codes = mix(codes.view("<u8").ravel() + (bucket << np.uint64(48)))
+            nodes = np.frombuffer(b"".join(batch.nodes), dtype=np.int64)
+            order = np.lexsort((nodes, codes))
+            codes, nodes = codes[order], nodes[order]
+            keys, at, often = np.unique(codes, return_index=True, return_counts=True)
+            old = np.searchsorted(seen, keys)
+            known = old < len(seen)
+            known[known] = seen[old[known]] == keys[known]
+            shared = known | (often > 1)
+            out = np.repeat(shared, often)
+            woken = old[known][alone[old[known]]]
+            yield pd.DataFrame({"grp": np.concatenate((codes[out], seen[woken])).view(np.int64),
+                                "node": np.concatenate((nodes[out], first[woken]))})
+            alone[woken] = False
+            merged = np.concatenate((seen, keys[~known]))
+            order = np.argsort(merged, kind="stable")
+            seen = merged[order]
+            first = np.concatenate((first, nodes[at[~known]]))[order]
+            alone = np.concatenate((alone, often[~known] == 1))[order]
+
+    packed = texts.mapInPandas(pack, "bucket long, codes binary, nodes binary")
+    return packed.repartition("bucket").mapInPandas(unpack, "grp long, node long").distinct()
+
+
+def _sets(texts: DataFrame, width: int, similarity: float) -> DataFrame:
+    """``node``, ``n``, ``codes``, ``parity``, ``common``: the whole set of each text."""
+    def run(batches):
+        for nodes, sets in _per_text(batches, width):
+            yield pd.DataFrame({"node": nodes, "n": [len(c) for c in sets], "codes": [c.view(np.int64) for c in sets],
+                                "parity": [parity(c) for c in sets],
+                                "common": [signatures(c, similarity)[1] for c in sets]})
 
-    return docs.select("doc_id", "text").mapInPandas(run, schema)
+    return texts.mapInPandas(run, "node long, n long, codes array<long>, parity array<long>, common long")
+
+
+def _sizes(texts: DataFrame, width: int) -> DataFrame:
+    def run(batches):
+        for nodes, sets in _per_text(batches, width):
+            yield pd.DataFrame({"node": nodes, "n": [len(c) for c in sets]})
 
+    return texts.mapInPandas(run, "node long, n long").distinct()
 
-def _compare(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """Exact test of pairs ``a``, ``b``: adds ``linked`` and ``differences``."""
-    side = lambda c: sets.select(F.col("doc_id").alias(c), F.col("codes").alias(f"codes_{c}"))
+
+def _differences() -> Column:
+    """The least number of codes in which two sets differ, from their parities."""
+    return sum((F.bit_count(F.col("parity_a")[i].bitwiseXOR(F.col("parity_b")[i])) for i in range(PARITY_WORDS)),
+               F.lit(0))
+
+
+def _may_link(similarity: float) -> Column:
+    """Whether sets of sizes ``n_a`` and ``n_b`` with these parities can be similar enough."""
+    percent = round(similarity * 100)
+    return ((F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent)
+            & (_differences() * (100 + percent) <= (F.col("n_a") + F.col("n_b")) * (100 - percent)))
+
+
+def _side(table: DataFrame, c: str, *columns: str) -> DataFrame:
+    return table.select(F.col("node").alias(c), *[F.col(x).alias(f"{x}_{c}") for x in columns])
+
+
+def _linked(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """The pairs ``a``, ``b`` whose sets are similar enough, by exact comparison."""
     common = F.size(F.array_intersect("codes_a", "codes_b"))
     union = F.size("codes_a") + F.size("codes_b") - common
     # In whole hundredths, so that no rounding decides.
-    return (pairs.join(side("b"), "b").join(side("a"), "a")
-            .withColumn("linked", common * 100 >= union * round(similarity * 100)))
+    return (pairs.select("a", "b").join(_side(sets, "b", "codes"), "b").join(_side(sets, "a", "codes"), "a")
+            .where(common * 100 >= union * round(similarity * 100)).select("a", "b"))
 
 
-def _difference_groups(tested: DataFrame, similarity: float) -> DataFrame:
-    """Groups of sets of one ``root`` that share a rare difference from their hub ``a``: ``grp``, ``doc_id``.
-
-    Let a set differ from the hub in h elements.  A set similar to it shares all of them but
-    as many as two similar sets may differ in.  Only links that the hub doesn't already make
-    are of interest, so one of the two is far from the hub; the other then shares at least
-    ``1/2 - (1 - s) / (2 + 2s)`` of its own differences.  With the differences ordered by
-    rarity, one of the first that may be missing, plus one, is common to both.
-    """
-    slack = (1 - similarity) / (1 + similarity)
-    size = F.size("codes_b")
-    rows = tested.select(
-        "root", "b", "linked", size.alias("n"),
-        F.array_union(F.array_except("codes_a", "codes_b"), F.array_except("codes_b", "codes_a")).alias("other"))
-    rows = stored(rows.select("root", "b", "linked", "n", F.size("other").alias("h"),
-                              F.explode("other").alias("code")), "differences")
-    often = rows.groupBy("root", "code").agg(F.count(F.lit(1)).alias("often"))
-    near = F.floor(F.col("h") * (0.5 + slack / 2)) + 1
-    far = F.floor(F.col("n") * (1 + 1 / similarity) * slack) + 1
-    rank = F.row_number().over(Window.partitionBy("root", "b").orderBy("often", "code"))
-    return (rows.join(often.where("often > 1"), ["root", "code"], "left")
-            .fillna(1, ["often"]).withColumn("rank", rank)
-            .where(F.col("rank") <= F.when(F.col("linked"), F.least(near, far)).otherwise(far))
-            .where("often > 1")
-            .select(F.xxhash64("root", "code").alias("grp"), F.col("b").alias("doc_id")))
+def _distinct_groups(groups: DataFrame) -> DataFrame:
+    """The groups of two and more, once for all ``times`` that a group has the same members."""
+    members = groups.groupBy("grp").agg(
+        F.count(F.lit(1)).alias("size"), F.sum(F.xxhash64("node").cast("decimal(38,0)")).alias("sum"))
+    kept = members.where("size > 1").groupBy("size", "sum").agg(F.min("grp").alias("grp"), F.count(F.lit(1)).alias("times"))
+    return groups.join(kept.select("grp", "times"), "grp")
 
 
 def similar_groups(docs: DataFrame, width: int = SHINGLE_WORDS, similarity: float = SIMILARITY,
-                   id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+                   id_col: str = "doc_id", text_col: str = "text", sizes: bool = True) -> DataFrame:
     """One row per document: ``doc_id``, ``n_shingles``, ``component_id``.
 
     A document's set holds its distinct runs of ``width`` words, or its whole sequence if it
     has fewer.  Documents link when the Jaccard similarity of their sets is at least
     ``similarity`` (in whole hundredths).  ``component_id`` is the smallest id reachable by
     links.  Null texts and texts without words have an empty set and link with nothing.  Rows
-    with a null id keep a null component.  Rows that repeat an id are one node.
+    with a null id keep a null component.  Rows that repeat an id are one document.  Without
+    ``sizes``, ``n_shingles`` is left out, which saves a pass over the texts.
     """
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(text_col, F.lit("")).alias("text"))
-    # Equal texts are one class, compared once through their smallest id.
-    copies = stored(docs.select("doc_id", F.md5("text").alias("digest")), "copies")
-    classes = copies.groupBy("digest").agg(F.min("doc_id").alias("node"))
-    described = stored(_sets(docs, width, "doc_id long, n long, codes array<long>",
-                             lambda c: (len(c), signatures(c, similarity))), "signatures")
-    nodes = classes.select(F.col("node").alias("doc_id")).distinct()
-    whole = Window.partitionBy("grp")
-    groups = stored(
-        described.join(nodes, "doc_id", "left_semi").select(F.explode("codes").alias("grp"), "doc_id")
-        .withColumns({"lo": F.min("doc_id").over(whole), "hi": F.max("doc_id").over(whole)})
-        .where("lo < hi").select("grp", "doc_id"), "shared_signatures")
-    ids = groups.select("doc_id").distinct()
-    sets = stored(_sets(docs.join(ids, "doc_id", "left_semi"), width, "doc_id long, n long, codes array<long>",
-                        lambda c: (len(c), c)).dropDuplicates(["doc_id"]).drop("n"), "shingle_sets")
-
-    links = ids.select(F.col("doc_id").alias("a"), F.col("doc_id").alias("b"))
-    component = ids.select(F.col("doc_id").alias("node"), F.col("doc_id").alias("component"))
-    root = "a"  # signature groups with the same hub are split up together
-    while not groups.isEmpty():
-        # The hub of a group is the set that shares the most signatures.
-        degree = groups.groupBy("doc_id").agg(F.count(F.lit(1)).alias("degree"))
-        hubs = stored(groups.join(degree, "doc_id").groupBy("grp").agg(F.max(
-            F.struct("degree", (-F.col("doc_id")).alias("minus"))).alias("top")).select(
-            "grp", (-F.col("top.minus")).alias("a")), "hubs")
-        spokes = groups.join(hubs, "grp").where("a <> doc_id").select("grp", "a", F.col("doc_id").alias("b"))
-        links, component = _join(links, component, _compare(spokes.select("a", "b").distinct(), sets, similarity))
-
-        left_open = stored(_open(groups, component), "open_groups")
-        small = left_open.where(F.col("size") <= SMALL_GROUP)
-        left, right = (small.select("grp", F.col("doc_id").alias(c), F.col("component").alias(f"in_{c}"))
-                       for c in "ab")
-        rest = left.join(right, "grp").where("a < b and in_a <> in_b").select("a", "b").distinct()
-        links, component = _join(links, component, _compare(rest, sets, similarity))
-
-        large = left_open.where(F.col("size") > SMALL_GROUP).select("grp").distinct()
-        again = spokes.join(large, "grp", "left_semi").select(F.col(root).alias("root"), "a", "b").distinct()
-        root = "grp"  # later groups only get smaller
-        groups = _difference_groups(_compare(again, sets, similarity), similarity).distinct()
-        groups = stored(_open(groups, component).select("grp", "doc_id"), "difference_groups")
-
-    sizes = described.groupBy(F.col("doc_id").alias("node")).agg(F.max("n").alias("n_shingles"))
-    return (copies.join(classes, "digest").join(sizes, "node", "left").join(component, "node", "left")
-            .select("doc_id", F.coalesce("n_shingles", F.lit(0)).alias("n_shingles"),
-                    F.when(F.col("n_shingles") > 0, F.coalesce("component", "node"))
-                    .otherwise(F.col("doc_id")).alias("component_id")))
+    # Equal texts are one node, named by a hash; another one is taken if two texts share a name.
+    has_words = F.col("text").rlike(f"[^{SPACES}]").alias("has_words")
+    digests = stored(docs.select("doc_id", F.md5("text").alias("digest"), has_words), "digests")
+    salt = 0
+    while not digests.groupBy(F.xxhash64("digest", F.lit(salt))).agg(
+            F.min("digest").alias("lo"), F.max("digest").alias("hi")).where("lo <> hi").isEmpty():
+        salt += 1
+    texts = docs.select(F.xxhash64(F.md5("text"), F.lit(salt)).alias("node"), "text")
+    copies = digests.select("doc_id", "has_words", F.xxhash64("digest", F.lit(salt)).alias("node"))
+
+    groups = stored(_distinct_groups(stored(_shared_signatures(texts, width, similarity), "signatures")), "groups")
+    nodes = groups.select("node").distinct()
+    sets = stored(_sets(texts.join(nodes, "node", "left_semi"), width, similarity).dropDuplicates(["node"]), "shingle_sets")
+    brief = stored(sets.select("node", "n", "parity", "common"), "parities")
+
+    # First, each group's members are compared with the one that shares most signatures, if they
+    # meet it in a fair part of the groups in which similar sets would.
+    degree = groups.groupBy("node").agg(F.sum("times").alias("degree"))
+    hubs = groups.join(degree, "node").groupBy("grp").agg(F.max(F.struct("degree", "node")).alias("top"))
+    spokes = (groups.join(hubs.select("grp", F.col("top.node").alias("a")), "grp").where("a <> node")
+              .groupBy("a", F.col("node").alias("b")).agg(F.sum("times").alias("times")))
+    enough = F.greatest("common_a", "common_b")
+    brief_of = lambda c: _side(brief, c, "n", "parity", "common")
+    likely = (spokes.join(brief_of("a"), "a").join(brief_of("b"), "b")
+              .where(_may_link(similarity) & (F.col("times") * FAIR_PART >= enough)))
+    links = stored(_linked(likely, sets, similarity), "links")
+    component = _components(links, nodes)
+
+    # Then, in groups that still fall apart, those outside the largest part with all others.  All groups
+    # that two unconnected sets share are among these, so their number can be held to what it must be.
+    placed = groups.join(component, "node")
+    parts = placed.groupBy("grp", "component").agg(F.count(F.lit(1)).alias("size")).groupBy("grp").agg(
+        F.max(F.struct("size", "component")).alias("main"), F.count(F.lit(1)).alias("parts"))
+    rows = (placed.join(parts.where("parts > 1").select("grp", "main"), "grp").join(brief, "node")
+            .withColumn("outside", F.col("component") != F.col("main.component")))
+    columns = ("component", "outside", "n", "parity", "common")
+    side = lambda c: rows.select("grp", "times", *[F.col(x).alias(f"{x}_{c}") for x in ("node", *columns)])
+    left, right = side("a").where("outside_a"), side("b").drop("times")
+    met = left.join(right, (left["grp"] == right["grp"]) & (F.col("component_a") != F.col("component_b"))
+                    & (~F.col("outside_b") | (F.col("node_a") < F.col("node_b"))) & _may_link(similarity))
+    likely = stored(met.groupBy(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b")).agg(
+        F.sum("times").alias("times"), F.max(enough).alias("enough"), F.min(_differences()).alias("differ"))
+        .where("times >= enough").select("a", "b", "differ"), "likely_pairs")
+    # The nearest partners settle most of them.
+    nearest = likely.groupBy("a").agg(F.min(F.struct("differ", "b")).alias("near")).select("a", "near.b")
+    links = stored(links.union(_linked(nearest, sets, similarity)), "links")
+    component = _components(links, nodes)
+    apart = (likely.join(nearest, ["a", "b"], "left_anti")
+             .join(_side(component, "a", "component"), "a").join(_side(component, "b", "component"), "b")
+             .where("component_a <> component_b"))
+    late = stored(_linked(apart, sets, similarity), "late_links")
+    if not late.isEmpty():
+        component = _components(links.union(late), nodes)
+
+    placed = copies.join(component, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    smallest = placed.groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    result = placed.join(smallest, "component").select("doc_id", "node", F.when(
+        F.col("has_words"), F.when(F.col("doc_id").isNotNull(), F.col("component_id"))).otherwise(F.col("doc_id")).alias("component_id"))
+    if sizes:
+        result = result.join(_sizes(texts, width), "node").select("doc_id", F.col("n").alias("n_shingles"), "component_id")
+    return result.drop("node")
+
+
+def _components(links: DataFrame, nodes: DataFrame) -> DataFrame:
+    """``node`` and ``component`` of all nodes, those without links included."""
+    return stored(connected(links.union(nodes.select("node", "node"))), "components")
 
 
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near copies in ``documents``: the component each belongs to."""
     return similar_groups(read(spark, tables_dir, "documents"))
-
-
-def _join(links: DataFrame, component: DataFrame, tested: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Add the links among ``tested`` that connect two components."""
-    of = lambda c: component.select(F.col("node").alias(c), F.col("component").alias(f"in_{c}"))
-    new = stored(tested.where("linked").select("a", "b").join(of("a"), "a").join(of("b"), "b")
-                 .where("in_a <> in_b").select("a", "b"), "links")
-    if new.isEmpty():
-        return links, component
-    links = links.union(new)
-    return links, stored(connected(links), "components")
-
-
-def _open(groups: DataFrame, component: DataFrame) -> DataFrame:
-    """The rows of groups that still lie in several components, with ``size`` of the group."""
-    placed = groups.join(component.withColumnRenamed("node", "doc_id"), "doc_id")
-    spread = placed.groupBy("grp").agg(F.count(F.lit(1)).alias("size"), F.min("component").alias("lo"),
-                                       F.max("component").alias("hi")).where("lo < hi").select("grp", "size")
-    return placed.join(spread, "grp")
