@@ -1,8 +1,9 @@
 """Toxic passages by maximum-scoring segments.
 
 Every word gets a log-odds score: how much likelier it is in toxic than in clean documents.
-The counts behind it are smoothed by Dirichlet priors in two steps: the first six letters of
-a word lean on its first four, and those on all words.  Inflected forms thus share evidence.
+The counts behind it are smoothed by Dirichlet priors in three steps: a whole word leans on its
+first six letters, those on its first four, and those on all words.  Inflected forms thus share
+evidence, and every letter counts.
 Scripts without spaces between words, such as Chinese and Thai, are read as overlapping pairs of
 characters, each of which counts as a word.
 One linear pass over a document's scores finds all maximal-scoring segments (Ruzzo and
@@ -30,6 +31,7 @@ from pairmatch.llm.wordcodes import mix
 #: Words are counted in this many hashed buckets per prefix length, whatever the vocabulary.
 BUCKETS = 1 << 18
 SHORT, LONG = 4, 6
+LEVELS = 3
 #: First characters of blocks written without spaces between words, each followed by the block's end.
 UNSPACED = np.array([
     0x0E00, 0x10A0,  # Thai, Lao, Tibetan, Burmese
@@ -38,13 +40,16 @@ UNSPACED = np.array([
     0x3400, 0x4DC0, 0x4E00, 0xA000,  # Chinese characters
     0xA980, 0xAA00, 0xAA60, 0xAAE0,  # Javanese, more Burmese and Tai
     0xF900, 0xFB00, 0xFF66, 0xFFA0, 0x1AFF0, 0x1B170, 0x20000, 0x40000], dtype=np.uint32)
-#: Weights of the two priors in documents: how much evidence it takes to move a prefix's odds.
-SHORT_PRIOR, LONG_PRIOR = 1.0, 10.0
+#: Weights of the priors in documents: how much evidence it takes to move the odds of a word's first
+#: four letters, of its first six, and of the whole word.
+PRIORS = (1.0, 10.0, 10.0)
 #: Cost of every word of a segment, so that segments end where toxic words do.
 WORD_COST = 1.0
 #: Segments below this score are not kept as passages.
 MIN_PASSAGE_SCORE = 3.0
 CHUNK_CHARS = 500_000
+#: An odd factor and its inverse.
+_FACTOR = (0x9E3779B97F4A7C15, pow(0x9E3779B97F4A7C15, -1, 2**64))
 #: At most so many labelled documents teach the scores, whatever the number of labels.
 MAX_LABELLED = 100_000
 
@@ -53,24 +58,23 @@ PASSAGES = "array<struct<start:int,words:int,score:float>>"
 
 @dataclass
 class WordOdds:
-    """Toxic and clean word counts per hashed prefix, as log-odds against all words."""
+    """Toxic and clean word counts per hashed start and whole word, as log-odds against all words."""
 
-    short_share: np.ndarray
-    long_toxic: np.ndarray
-    long_all: np.ndarray
+    toxic: np.ndarray
+    total: np.ndarray
     base: float
 
     @classmethod
     def from_counts(cls, toxic: np.ndarray, clean: np.ndarray) -> WordOdds:
-        """``toxic`` and ``clean`` have one row of ``BUCKETS`` counts per prefix length."""
+        """``toxic`` and ``clean`` have one row of ``BUCKETS`` counts per level."""
         total = toxic + clean
-        base = float((toxic[0].sum() + 1.0) / (total[0].sum() + 2.0))
-        share = (toxic[0] + SHORT_PRIOR * base) / (total[0] + SHORT_PRIOR)
-        return cls(share.astype(np.float32), toxic[1].astype(np.float32), total[1].astype(np.float32), base)
+        return cls(toxic.astype(np.float32), total.astype(np.float32),
+                   float((toxic[0].sum() + 1.0) / (total[0].sum() + 2.0)))
 
-    def scores(self, short: np.ndarray, long: np.ndarray) -> np.ndarray:
-        share = (self.long_toxic[long] + LONG_PRIOR * self.short_share[short]) / (
-            self.long_all[long] + LONG_PRIOR)
+    def scores(self, levels: list[np.ndarray]) -> np.ndarray:
+        share = self.base
+        for toxic, total, bucket, prior in zip(self.toxic, self.total, levels, PRIORS):
+            share = (toxic[bucket] + prior * share) / (total[bucket] + prior)
         return np.log(share / (1.0 - share)) - math.log(self.base / (1.0 - self.base))
 
 
@@ -87,8 +91,8 @@ def _chunks(texts: list[str | None]) -> Iterator[list[str]]:
         yield piece
 
 
-def prefix_buckets(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(short prefix, long prefix, first word of each text) for the words of lower-cased texts.
+def word_buckets(texts: list[str]) -> tuple[list[np.ndarray], np.ndarray]:
+    """([first letters, more letters, whole word], first word of each text) of lower-cased texts.
 
     Words are runs of ASCII letters and digits and of characters beyond ASCII.  Runs of
     ``UNSPACED`` characters give one word for each two neighbours, so every character counts.
@@ -112,8 +116,15 @@ def prefix_buckets(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray
         code = code * np.uint64(0x100000001B3) + letter.astype(np.uint64)
         if i + 1 in (SHORT, LONG):
             buckets.append((mix(code) % np.uint64(BUCKETS)).astype(np.int64))
+    # Whole words come from running sums over all letters, shifted back to the word's start.
+    power, back = (np.full(len(chars) + 1, np.uint64(x)) for x in _FACTOR)
+    power[0] = back[0] = 1
+    sums = np.zeros(len(chars) + 1, dtype=np.uint64)
+    np.cumsum(mix(chars.astype(np.uint64)) * np.multiply.accumulate(power)[:-1], out=sums[1:])
+    whole = (sums[starts + sizes] - sums[starts]) * np.multiply.accumulate(back)[starts]
+    buckets.append((mix(whole) % np.uint64(BUCKETS)).astype(np.int64))
     text_starts = np.cumsum([0] + [len(t) + 1 for t in texts[:-1]])
-    return buckets[0], buckets[1], np.searchsorted(starts, text_starts)
+    return buckets, np.searchsorted(starts, text_starts)
 
 
 def count_words(labelled: DataFrame) -> WordOdds:
@@ -123,16 +134,16 @@ def count_words(labelled: DataFrame) -> WordOdds:
     """
 
     def counts(batches):
-        found = np.zeros((2, 2, BUCKETS), dtype=np.int64)
+        found = np.zeros((2, LEVELS, BUCKETS), dtype=np.int64)
         for batch in batches:
             for toxic in (0, 1):
                 for piece in _chunks(batch.text[batch.toxic == toxic].tolist()):
-                    *levels, first = prefix_buckets(piece)
+                    levels, first = word_buckets(piece)
                     text = np.searchsorted(first, np.arange(len(levels[0])), side="right")
                     for level, buckets in enumerate(levels):
                         once = np.unique(text * BUCKETS + buckets) % BUCKETS
                         found[toxic, level] += np.bincount(once, minlength=BUCKETS)
-        for level in (0, 1):
+        for level in range(LEVELS):
             at = np.flatnonzero(found[:, level].sum(axis=0))
             yield pd.DataFrame({"level": level, "bucket": at, "toxic": found[1, level, at],
                                 "clean": found[0, level, at]})
@@ -141,7 +152,7 @@ def count_words(labelled: DataFrame) -> WordOdds:
             .mapInPandas(counts, "level int, bucket int, toxic long, clean long")
             .groupBy("level", "bucket").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
             .toPandas())  # at most two rows per bucket
-    table = np.zeros((2, 2, BUCKETS))
+    table = np.zeros((2, LEVELS, BUCKETS))
     table[1, rows.level, rows.bucket] = rows.toxic
     table[0, rows.level, rows.bucket] = rows.clean
     return WordOdds.from_counts(table[1], table[0])
@@ -178,8 +189,8 @@ def segment_scores(docs: DataFrame, odds: WordOdds) -> DataFrame:
         for batch in batches:
             out = []
             for piece in _chunks(batch.text.tolist()):
-                short, long, first = prefix_buckets(piece)
-                scores = shared.value.scores(short, long) - WORD_COST
+                levels, first = word_buckets(piece)
+                scores = shared.value.scores(levels) - WORD_COST
                 for own in np.split(scores, first[1:]):
                     found = maximal_segments(own) if len(own) and own.max() > 0 else []
                     out.append((len(own), max((s for _, _, s in found), default=0.0),
@@ -273,7 +284,7 @@ def score_documents(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
 
     Learns from ``labels`` (``doc_id``, ``toxic``) of documents that are not held out, at most
     ``max_labelled`` of them; ids labelled both ways count as toxic.  ``score`` lies between 0 and 1.  Null and empty texts
-    have no toxic passage and get the lowest score.  Without labels every document scores low.
+    have no toxic passage and get the lowest score.  Without labels every document scores the same.
     """
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     labels = training_labels(labels, max_labelled)

@@ -258,7 +258,7 @@ def test_toxic_words_are_learnt_without_spaces(spark):
 
 
 def test_every_character_without_spaces_counts():
-    words = lambda text: len(toxicity.prefix_buckets([text])[0])
+    words = lambda text: len(toxicity.word_buckets([text])[0][0])
     assert [words(t) for t in ("", "山", "山水火木", "ab山水火 cd", "สวัสดี", "über straße")] == [0, 1, 3, 4, 5, 2]
 
 
