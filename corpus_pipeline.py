@@ -45,7 +45,7 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near copies: the one with the smallest id."""
-    groups = similar_sets.similar_groups(docs, width=NEAR_COPY_WORDS, similarity=NEAR_COPY_SIMILARITY)
+    groups = similar_sets.similar_groups(docs, width=NEAR_COPY_WORDS, similarity=NEAR_COPY_SIMILARITY, sizes=False)
     return _without(docs, groups.where("component_id <> doc_id"))
 
 
@@ -57,7 +57,9 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents of the mix, with the number of ``copies`` each enters it."""
-    mix = mixing.mix_sources(docs).where("copies > 0").select(F.col("doc_id").alias("_id"), "copies")
+    # Rows that repeat an id all enter with the most copies any of them gets.
+    mix = mixing.mix_sources(docs).where("copies > 0").groupBy(F.col("doc_id").alias("_id")).agg(
+        F.max("copies").alias("copies"))
     return docs.drop("copies").join(mix, F.col("doc_id").eqNullSafe(F.col("_id"))).drop("_id")
 
 
