@@ -9,6 +9,8 @@ from pairmatch.session import run_dir, table_path
 
 #: Space, tab, line feed, vertical tab, form feed and carriage return, for a regex class.
 SPACES = r"\x20\x09-\x0D"
+#: Folders written by ``stored``, by their names, which are unique.
+_made: dict[str, str] = {}
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
@@ -25,9 +27,22 @@ def stored(df: DataFrame, step: str) -> DataFrame:
     spark = df.sparkSession
     path = run_dir(spark, step)
     df.write.parquet(path)
+    _made[path.rsplit("/", 1)[-1]] = path
     return spark.read.schema(df.schema).parquet(path)
 
 
+def discard(step: DataFrame) -> None:
+    """Remove what ``stored`` has written for ``step``, once all that reads it is stored too.
+
+    Only folders that this process has made are ever removed.
+    """
+    for name in {file.rsplit("/", 2)[-2] for file in step.inputFiles()}:
+        if name in _made:
+            session = step.sparkSession
+            folder = session._jvm.org.apache.hadoop.fs.Path(_made.pop(name))
+            folder.getFileSystem(session._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def lower_ascii(text: Column) -> Column:
     """A-Z to a-z; every other letter keeps its case."""
     return F.translate(text, UPPER, UPPER.lower())

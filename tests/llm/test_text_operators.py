@@ -1,6 +1,7 @@
 """Worked-out and brute-force results on small rows, odd ones included.  All texts are made up."""
 
 import math
+import os
 from itertools import combinations
 
 import numpy as np
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from pairmatch.llm import (chat, decontamination, exact_dedup, line_dedup, mixing, passages, similar_sets,
                            toxicity, url_filter, warc)
+from pairmatch.llm.corpus import discard, stored
 from pairmatch.llm.wordcodes import chunks, word_codes
 
 DOCS = "doc_id long, text string, source string, kept string, digest string"
@@ -54,6 +56,16 @@ def test_short_items_and_window_edges(spark):
     assert got == {1: (4, 2, ["1"]), 2: (11, 11, ["2"]), 3: (9, 0, []), 4: (0, 0, [])}
 
 
+def test_only_own_steps_are_discarded(spark, tmp_path):
+    spark.range(3).write.parquet(f"{tmp_path}/given")
+    given = spark.read.parquet(f"{tmp_path}/given")
+    step = stored(given, "step")
+    file = step.inputFiles()[0].removeprefix("file://")
+    discard(step)
+    discard(given)
+    assert given.count() == 3 and not os.path.exists(os.path.dirname(file))
+
+
 def brute_components(texts, width=3, percent=90):
     sets = {}
     for i, text in texts.items():
