@@ -34,13 +34,16 @@ def stored(df: DataFrame, step: str) -> DataFrame:
 def discard(step: DataFrame) -> None:
     """Remove what ``stored`` has written for ``step``, once all that reads it is stored too.
 
-    Only folders that this process has made are ever removed.
+    Only folders that this process has made are ever removed.  Spark removes the shuffle files
+    of finished steps when the driver collects garbage, which a quiet one may not do for half an
+    hour, so that is asked for here.
     """
     for name in {file.rsplit("/", 2)[-2] for file in step.inputFiles()}:
         if name in _made:
             session = step.sparkSession
             folder = session._jvm.org.apache.hadoop.fs.Path(_made.pop(name))
             folder.getFileSystem(session._jsc.hadoopConfiguration()).delete(folder, True)
+    step.sparkSession._jvm.System.gc()
 
 
 def lower_ascii(text: Column) -> Column:
