@@ -58,21 +58,22 @@ def words(text: Column) -> Column:
     return F.regexp_extract_all(lower_ascii(F.coalesce(text, F.lit(""))), F.lit(WORD), F.lit(0))
 
 
-def _shingles(words_col: str, width: int) -> Column:
-    """Codes of all runs of ``width`` words, in order; none in a shorter text."""
-    starts = F.sequence(F.lit(1), F.size(words_col) - width + 1)
-    codes = F.transform(starts, lambda i: F.xxhash64(F.slice(words_col, i, width)))
-    return F.when(F.size(words_col) >= width, codes)
+def _runs(words_col: str, width: int) -> Column:
+    """All runs of ``width`` words, in order; null for a shorter text.
+
+    Words are taken one by one: ``slice`` would copy the whole text for each run.
+    """
+    starts = F.sequence(F.lit(0), F.size(words_col) - width)
+    runs = F.transform(starts, lambda i: F.array(*[F.get(words_col, i + k) for k in range(width)]))
+    return F.when(F.size(words_col) >= width, runs)
 
 
 def _item_shingles(items: DataFrame, window_words: int, shingle_words: int) -> DataFrame:
     """One row per distinct window and shingle place: window, size, width, offset, code."""
-    size = F.least(F.size("words"), F.lit(window_words))
-    starts = F.sequence(F.lit(1), F.size("words") - size + 1)
     windows = (items.where(F.size("words") > 0)
-               .select("item_id", "words", size.alias("size"), F.explode(starts).alias("start"))
-               .select("item_id", "size", F.slice("words", F.col("start"), F.col("size")).alias("words")))
-    windows = windows.select("item_id", "size", F.sha2(F.array_join("words", " "), 256).alias("window"), "words")
+               .select("item_id", F.explode_outer(F.coalesce(_runs("words", window_words), F.array("words"))).alias("words"))
+               .select("item_id", F.size("words").alias("size"),
+                       F.sha2(F.array_join("words", " "), 256).alias("window"), "words"))
     places = windows.dropDuplicates(["window"]).withColumn("width", F.least("size", F.lit(shingle_words)))
     offsets = F.sequence(F.lit(0), F.col("size") - F.col("width"))
     return windows.select("window", "item_id").distinct(), (
@@ -99,8 +100,11 @@ def item_hits(docs: DataFrame, items: DataFrame, window_words: int = WINDOW_WORD
     found = []
     for width in widths:
         own = codes.where(F.col("width") == width).select("code")
-        at = tokenised.select("doc_id", "text_hash", F.size("words").alias("n_words"),
-                              F.posexplode(_shingles("words", width)).alias("pos", "code"))
+        # Counted before the shingles are spread, or each of them would carry all words.  The outer
+        # form keeps the optimiser from testing the list in a filter that cuts the text anew for each run.
+        codes_in_order = F.transform(_runs("words", width), lambda run: F.xxhash64(run))
+        at = (tokenised.select("doc_id", "text_hash", F.size("words").alias("n_words"), codes_in_order.alias("codes"))
+              .select("doc_id", "text_hash", "n_words", F.posexplode_outer("codes").alias("pos", "code")))
         found.append(at.join(F.broadcast(own) if n_codes <= MAX_BROADCAST_ROWS else own, "code")
                      .withColumn("width", F.lit(width)))
     schema = "code long, doc_id long, text_hash long, n_words int, pos int, width int"
@@ -137,10 +141,11 @@ def contamination(docs: DataFrame, items: DataFrame, window_words: int = WINDOW_
     consecutive words of an item, or the whole item if it is shorter.  ``items`` lists the
     ids of items with occurring windows, sorted as text.  Null and empty texts have no
     words; items without words have no windows.  Rows that repeat an id are judged each by
-    its own text.  Without items, no document is contaminated.
+    its own text, and so are rows without an id.  Without items, no document is contaminated.
     """
     docs = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(text_col, F.lit("")).alias("text"))
-    places, owners = item_hits(docs, items, window_words)
+    # Rows are told apart by hashes of id and text, which are never null.
+    places, owners = item_hits(docs.withColumn("doc_id", F.xxhash64("doc_id")), items, window_words)
     places = stored(places, "item_places")
     row = ["doc_id", "text_hash"]
     before = Window.partitionBy(*row).orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1)
@@ -156,8 +161,7 @@ def contamination(docs: DataFrame, items: DataFrame, window_words: int = WINDOW_
     counts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"),
                          F.regexp_count("text", F.lit(WORD.replace(r"\x3A-\x60", r"\x3A-\x40\x5B-\x60")))
                          .cast("long").alias("n_words"))
-    return (counts.join(hits, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash")),
-                        "left")
+    return (counts.join(hits, (F.xxhash64("doc_id") == F.col("_id")) & (F.col("text_hash") == F.col("_hash")), "left")
             .select("doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
                     F.coalesce("items", F.array().cast("array<string>")).alias("items"),
                     F.col("n_hit").isNotNull().alias("contaminated")))

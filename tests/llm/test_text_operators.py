@@ -56,6 +56,15 @@ def test_short_items_and_window_edges(spark):
     assert got == {1: (4, 2, ["1"]), 2: (11, 11, ["2"]), 3: (9, 0, []), 4: (0, 0, [])}
 
 
+def test_passage_in_a_text_of_a_million_words(spark):
+    items = spark.createDataFrame([(1, " ".join(WORDS[:12])), (2, " ".join(WORDS[50:90] * 2000))],
+                                  "item_id long, text string")
+    long_text = " ".join(f"x{i}" for i in range(1_000_000))
+    table = docs(spark, [(1, f"{long_text} {' '.join(WORDS[:12])}", None), (None, " ".join(WORDS[:11]), None)])
+    got = rows(decontamination.contamination(table, items), "doc_id", "n_words", "n_hit", "items")
+    assert got == {1: (1_000_012, 12, ["1"]), None: (11, 11, ["1"])}
+
+
 def test_only_own_steps_are_discarded(spark, tmp_path):
     spark.range(3).write.parquet(f"{tmp_path}/given")
     given = spark.read.parquet(f"{tmp_path}/given")
