@@ -67,3 +67,19 @@ def test_attribute_list_round_trip(spark):
     files.write_attribute_list(found, path)
     back = files.read_attribute_list(spark, path).orderBy("slot").collect()
     assert [(r["attribute"], r["cnt"], r["slot"]) for r in back] == [("Длина", 3, 0), ("Вес, г", 5, 1)]
+
+
+def test_vectors_are_stored_without_a_dictionary(spark, tmp_path):
+    import pyarrow.parquet as pq
+    rows = [(i, "a", [0.5 * i, 1.0], [[1.0], [i / 3]]) for i in range(50)]
+    table = spark.createDataFrame(rows, "id long, name string, vec array<float>, images array<array<double>>").coalesce(1)
+    writers = {"whole": files.write_parquet, "added": files.append_parquet,
+               "parts": lambda df, path: files.write_partitions(df, path, ["name"])}
+    for name, write in writers.items():
+        write(table, f"{tmp_path}/{name}")
+        (part,) = (tmp_path / name).rglob("*.parquet")
+        group = pq.ParquetFile(part).metadata.row_group(0)
+        columns = [group.column(i) for i in range(group.num_columns)]
+        vectors = [c for c in columns if c.path_in_schema.startswith(("vec", "images"))]
+        assert len(vectors) == 2 and not any(c.has_dictionary_page for c in vectors)
+        assert sorted(map(tuple, spark.read.parquet(f"{tmp_path}/{name}").select(*table.columns).collect())) == rows
