@@ -19,6 +19,9 @@ def test_feature_cache_rows_and_rerun(spark, small_catalog):
                              "extra_image_cos"]
     enriched = spark.read.parquet(f"{out}/enriched")
     assert cache.count() == enriched.count()
+    # Every image vector is stored once per side.
+    assert {c for c, t in enriched.dtypes if c.startswith("l_") and t.startswith("array<array<float")} == {
+        "l_main_image", "l_extra_images"} and "l_main_vec" not in enriched.columns
     pairs = spark.read.parquet(f"{small_catalog}/listing_pairs.parquet")
     # Every pair row is present at least once (repeated attribute rows multiply it).
     missing = pairs.join(cache.select("left_id", "right_id").distinct(),
