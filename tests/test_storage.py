@@ -89,3 +89,14 @@ def test_read_feature_batch_separates_label(spark, small_catalog):
     assert sum(p.count() for p in parts) == cache.count()
     first = parts[0].first()
     assert len(first["features"]) == 7 and first["target"] in (0, 1)
+
+
+def test_stored_pairs_of_a_listing_stand_together(spark, small_catalog):
+    import pyarrow.parquet as pq
+    out = tempfile.mkdtemp(prefix="cache-")
+    storage_jobs.build_feature_cache(spark, small_catalog, out)
+    for path in _files(f"{out}/enriched"):
+        stored = pq.ParquetFile(path)
+        assert stored.metadata.row_group(0).column(0).compression == "ZSTD"
+        ids = [i or 0 for i in stored.read(["right_id"]).column("right_id").to_pylist()]
+        assert ids == sorted(ids)
