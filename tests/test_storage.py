@@ -34,6 +34,14 @@ def test_feature_cache_rows_and_rerun(spark, small_catalog):
     assert _files(f"{out}/cache") == before
 
 
+def test_appended_features_take_no_attribute_maps_along(spark, small_catalog):
+    storage_jobs.append_features(spark, small_catalog)
+    root = f"{spark.conf.get('spark.checkpoint.dir')}/pairmatch"
+    values = spark.read.parquet(max(glob.glob(f"{root}/attribute_values-*"), key=os.path.getmtime))
+    assert values.columns == ["key", "num", "article"]
+    assert values.count() == values.select("key").distinct().count() > 0
+
+
 def test_append_features_keeps_cache_rows(spark, small_catalog):
     out = tempfile.mkdtemp(prefix="cache-")
     extended = storage_jobs.append_features(spark, small_catalog, out)
