@@ -53,7 +53,7 @@ def size_bands(size: int, similarity: float) -> list[int]:
     return [band, band + 1] if size / similarity >= width ** (band + 1) - 1e-6 else [band]
 
 
-def signatures(codes: np.ndarray, similarity: float) -> tuple[np.ndarray, int]:
+def counted_signatures(codes: np.ndarray, similarity: float) -> tuple[np.ndarray, int]:
     """The PartEnum signatures of one set of distinct 64-bit codes.
 
     Also returns how many of them any similar set has at least.
@@ -80,6 +80,11 @@ def signatures(codes: np.ndarray, similarity: float) -> tuple[np.ndarray, int]:
     return (np.concatenate(found), max(min(common), 1)) if found else (np.zeros(0, np.uint64), 1)
 
 
+def signatures(codes: np.ndarray, similarity: float) -> np.ndarray:
+    """The PartEnum signatures alone."""
+    return counted_signatures(codes, similarity)[0]
+
+
 def parity(codes: np.ndarray) -> np.ndarray:
     """``PARITY_WORDS`` words of bits; each tells if an odd number of codes falls on it.
 
@@ -111,7 +116,7 @@ def _shared_signatures(texts: DataFrame, width: int, similarity: float) -> DataF
 
     def pack(batches):
         for nodes, sets in _per_text(batches, width):
-            found = [signatures(c, similarity)[0] for c in sets]
+            found = [signatures(c, similarity) for c in sets]
             codes = np.concatenate(found)
             owner = np.repeat(nodes, [len(f) for f in found])
             bucket = (codes % np.uint64(buckets)).astype(np.int64)
@@ -166,7 +171,7 @@ def _sets(texts: DataFrame, width: int, similarity: float) -> DataFrame:
         for nodes, sets in _per_text(batches, width):
             yield pd.DataFrame({"node": nodes, "n": [len(c) for c in sets], "codes": [c.view(np.int64) for c in sets],
                                 "parity": [parity(c) for c in sets],
-                                "common": [signatures(c, similarity)[1] for c in sets]})
+                                "common": [counted_signatures(c, similarity)[1] for c in sets]})
 
     return texts.mapInPandas(run, "node long, n long, codes array<long>, parity array<long>, common long")
 
