@@ -6,20 +6,22 @@ vectors often share one.  With the number of vectors, cells get smaller by using
 rotations, and more tables keep the chance of a pair to meet: the index is laid out by
 measuring that chance on random pairs at the threshold itself.
 
-Only vectors that share a cell are compared, first by 128 signs that travel with them, then
-exactly.  Equal vectors are indexed once.  A cell may hold any number of vectors: large ones
-are cut into parts that are compared in different tasks, so no pair in a cell is left out.
+Only vectors that share a cell are compared: a whole cell at once as a matrix product of rounded
+vectors, then the close ones exactly.  Comparing is so much cheaper than sending a vector to
+another cell that cells are large and tables few.  Equal vectors are indexed once.  A cell may hold
+any number of vectors: large ones are cut into parts, and every two parts are compared in a task
+of their own, so no pair in a cell is left out.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pairmatch.functions import vectors
@@ -28,21 +30,23 @@ from pairmatch.sources import files
 
 #: Share of the pairs at the threshold that meet in some cell; closer ones meet more often.
 RECALL = 0.92
-#: Storing a vector in one more cell costs as much as comparing it by signs so many times.
-ROW_COST = 60
+#: Sending a vector to one more cell costs as much as comparing it with so many others.
+ROW_COST = 20_000
 MOST_ROTATIONS = 8
 #: Cells with more members are cut into parts; at most so many cells can be named in a broadcast.
-LARGE_CELL, MOST_LARGE_CELLS = 1_000, 10_000
-SIGN_BITS = 128
+LARGE_CELL, MOST_LARGE_CELLS = 50_000, 10_000
+#: Vectors travel as unit vectors in half precision, which changes a cosine by less than this.
+ROUNDING = 0.002
+#: Rows and columns of the products that are held at once.
+TILE = 2_048
 _TRIALS = 20_000
 
 
 @dataclass(frozen=True)
 class Layout:
-    """How many cells a vector gets, and how many signs two close vectors may differ in."""
+    """How many cells a vector gets, and how many rotations name each."""
     tables: int
     rotations: int
-    sign_limit: int
     seed: int = 7
 
     @staticmethod
@@ -64,9 +68,7 @@ class Layout:
             return tables_for(rotations) * (ROW_COST + n / (2 * width) ** rotations)
 
         rotations = min(range(1, MOST_ROTATIONS + 1), key=cost)
-        differ = math.acos(min(max(threshold, -1), 1)) / math.pi
-        spread = math.sqrt(SIGN_BITS * differ * (1 - differ))
-        return Layout(tables_for(rotations), rotations, math.ceil(SIGN_BITS * differ + 3.5 * spread))
+        return Layout(tables_for(rotations), rotations)
 
 
 def _nearest_axis(x: np.ndarray) -> np.ndarray:
@@ -75,53 +77,84 @@ def _nearest_axis(x: np.ndarray) -> np.ndarray:
     return 2 * axis + (x[np.arange(len(x)), axis] < 0)
 
 
-def _cells(layout: Layout):
-    """Adds ``cells`` and two words of signs to batches of ``id`` and ``vec``."""
-    matrices: dict[int, tuple] = {}
+def _cells(layout: Layout, rows: Callable):
+    """``rows(width, cells, ids, vectors)`` of the vectors in batches of ``id`` and ``vec``, one table after the other."""
+    rotations: dict[int, list] = {}
 
-    def directions(width: int) -> tuple:
-        if width not in matrices:
+    def turns(width: int) -> list:
+        if width not in rotations:
             rng = np.random.default_rng((layout.seed, width))
-            turns = [np.linalg.qr(rng.standard_normal((width, width)))[0]
-                     for _ in range(layout.tables * layout.rotations)]
-            matrices[width] = turns, rng.standard_normal((width, SIGN_BITS))
-        return matrices[width]
+            rotations[width] = [np.linalg.qr(rng.standard_normal((width, width)))[0]
+                                for _ in range(layout.tables * layout.rotations)]
+        return rotations[width]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for width, part in batch.groupby(batch["vec"].str.len(), sort=False):
                 x = np.stack(part["vec"].to_list()).astype(np.float64)
-                turns, planes = directions(int(width))
-                cells = np.empty((len(x), layout.tables), dtype=np.int64)
+                x /= np.linalg.norm(x, axis=1, keepdims=True)
                 for table in range(layout.tables):
                     name = np.full(len(x), table, dtype=np.int64)
-                    for turn in turns[table * layout.rotations:(table + 1) * layout.rotations]:
+                    for turn in turns(int(width))[table * layout.rotations:(table + 1) * layout.rotations]:
                         name = name * (2 * int(width) + 1) + _nearest_axis(x @ turn)
-                    cells[:, table] = name
-                signs = np.packbits(x @ planes > 0, axis=1).view(np.int64)
-                yield pd.DataFrame({"id": part["id"].to_numpy(), "width": int(width), "cells": list(cells),
-                                    "signs_a": signs[:, 0], "signs_b": signs[:, 1]})
+                    yield rows(int(width), name, part["id"].to_numpy(), x)
 
     return run
 
 
-def _pairs_in_cells(members: DataFrame, cell: list[str], close: Column) -> DataFrame:
-    """The columns of ``cell`` and ``left_id < right_id`` of its members for which ``close`` holds over columns ``l_*`` and ``r_*``.
+def _sizes(width, cells, ids, x) -> pd.DataFrame:
+    cell, n = np.unique(cells, return_counts=True)
+    return pd.DataFrame({"width": width, "cell": cell, "n": n})
 
-    Members of a large cell are dealt into parts on the left and copied to each part on the right.
-    """
-    n = members.count()
-    limit = max(LARGE_CELL, n // MOST_LARGE_CELLS)
-    large = (members.groupBy(*cell).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > limit)
+
+def _members(width, cells, ids, x) -> pd.DataFrame:
+    return pd.DataFrame({"width": width, "cell": cells, "id": ids, "unit": [v.tobytes() for v in x.astype("<f2")]})
+
+
+def _in_parts(members: DataFrame, cell: list[str], sizes: DataFrame) -> DataFrame:
+    """``members`` with their ``part`` of the cell, once for each two parts ``lo <= hi`` that they are compared in."""
+    limit = F.greatest(F.lit(LARGE_CELL), F.floor(F.col("total") / MOST_LARGE_CELLS))
+    large = (sizes.crossJoin(F.broadcast(sizes.agg(F.sum("n").alias("total")))).where(F.col("n") > limit)
              .select(*cell, F.ceil(F.col("n") / limit).cast("int").alias("parts")))
-    dealt = members.join(F.broadcast(large), cell, "left").fillna(1, ["parts"])
-    values = [c for c in members.columns if c not in cell]
-    left = dealt.select(*cell, F.pmod(F.xxhash64("id"), "parts").cast("int").alias("part"),
-                        *[F.col(c).alias(f"l_{c}") for c in values])
-    right = dealt.select(*cell, F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"),
-                         *[F.col(c).alias(f"r_{c}") for c in values])
-    return left.join(right, [*cell, "part"]).where((F.col("l_id") < F.col("r_id")) & close).select(
-        *cell, F.col("l_id").alias("left_id"), F.col("r_id").alias("right_id"))
+    return (members.join(F.broadcast(large), cell, "left").fillna(1, ["parts"])
+            .withColumn("part", F.pmod(F.xxhash64("id"), "parts").cast("int"))
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+            .withColumns({"lo": F.least("part", "other"), "hi": F.greatest("part", "other")}).drop("parts", "other"))
+
+
+def _close_in_cells(threshold: float):
+    """Ids of close vectors among rows that come sorted by ``width``, ``cell``, ``lo`` and ``hi``."""
+    def compare(key, members):
+        width, _, lo, hi = key
+        ids, part, units = (np.concatenate(column) for column in zip(*members))
+        x = np.frombuffer(b"".join(units), dtype="<f2").reshape(-1, width).astype(np.float32)
+        left, right = np.flatnonzero(part == lo), np.flatnonzero(part == hi)
+        for i in range(0, len(left), TILE):
+            a = left[i:i + TILE]
+            for j in range(i if lo == hi else 0, len(right), TILE):
+                b = right[j:j + TILE]
+                at, to = np.divmod(np.flatnonzero(x[a] @ x[b].T >= threshold - ROUNDING), len(b))
+                one, two = ids[a[at]], ids[b[to]]
+                new = one < two if lo == hi and i == j else one != two
+                if new.any():
+                    yield pd.DataFrame({"left_id": np.minimum(one, two)[new], "right_id": np.maximum(one, two)[new]})
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        key, members = None, []
+        for batch in batches:
+            names = batch[["width", "cell", "lo", "hi"]].to_numpy()
+            edges = np.flatnonzero((names[1:] != names[:-1]).any(axis=1)) + 1
+            for start, end in zip([0, *edges], [*edges, len(batch)]):
+                if start < end:
+                    if key != tuple(names[start]):
+                        if members:
+                            yield from compare(key, members)
+                        key, members = tuple(names[start]), []
+                    members.append(tuple(batch[c].to_numpy()[start:end] for c in ("id", "part", "unit")))
+        if members:
+            yield from compare(key, members)
+
+    return run
 
 
 def close_pairs(rows: DataFrame, threshold: float, recall: float = RECALL, id_col: str = "item_id",
@@ -146,13 +179,13 @@ def close_pairs(rows: DataFrame, threshold: float, recall: float = RECALL, id_co
                    .withColumn("id", F.monotonically_increasing_id()), "vector_classes")
     n, width = classes.agg(F.count(F.lit(1)), F.max(F.size("vec"))).first()
     layout = Layout.plan(n, width or 1, threshold, recall)
-    placed = classes.select("id", "vec").mapInPandas(
-        _cells(layout), "id long, width int, cells array<long>, signs_a long, signs_b long")
-    members = keep(placed.select("width", F.explode("cells").alias("cell"), "id", "signs_a", "signs_b"), "cells")
-    differ = F.bit_count(F.col("l_signs_a").bitwiseXOR(F.col("r_signs_a"))) + \
-        F.bit_count(F.col("l_signs_b").bitwiseXOR(F.col("r_signs_b")))
-    met = _pairs_in_cells(members, ["width", "cell"], differ <= layout.sign_limit).select(
-        "left_id", "right_id").distinct()
+    vecs, cell = classes.select("id", "vec"), ["width", "cell"]
+    sizes = keep(vecs.mapInPandas(_cells(layout, _sizes), "width int, cell long, n long")
+                 .groupBy(*cell).agg(F.sum("n").alias("n")), "cell_sizes")
+    members = vecs.mapInPandas(_cells(layout, _members), "width int, cell long, id long, unit binary")
+    order = [*cell, "lo", "hi"]
+    met = (_in_parts(members, cell, sizes).repartition(*order).sortWithinPartitions(*order)
+           .mapInPandas(_close_in_cells(threshold), "left_id long, right_id long").distinct())
     side = lambda c: classes.select(F.col("id").alias(f"{c}_id"), F.col("vec").alias(f"{c}_vec"))
     exact = vectors.cosine(F.col("left_vec"), F.col("right_vec"))
     near = keep(met.join(side("left"), "left_id").join(side("right"), "right_id").select(
@@ -164,7 +197,10 @@ def close_pairs(rows: DataFrame, threshold: float, recall: float = RECALL, id_co
     across = near.join(of("a", "left_id"), "left_id").join(of("b", "right_id"), "right_id").select("a", "b", "cosine")
     copies = ids.where("n > 1").select("class", "id")
     itself = classes.where("n > 1").select(F.col("id").alias("class"), vectors.cosine(F.col("vec"), F.col("vec")).alias("cosine"))
-    within = _pairs_in_cells(copies, ["class"], F.lit(True)).join(itself, "class").select("left_id", "right_id", "cosine")
+    dealt = _in_parts(copies, ["class"], classes.where("n > 1").select(F.col("id").alias("class"), "n"))
+    half = lambda c, side: dealt.where(F.col("part") == F.col(side)).select("class", "lo", "hi", F.col("id").alias(c))
+    within = (half("a", "lo").join(half("b", "hi"), ["class", "lo", "hi"]).where("lo < hi OR a < b")
+              .join(itself, "class").select("a", "b", "cosine"))
     return (across.union(within).where("a <> b").select(
         F.least("a", "b").alias("left_id"), F.greatest("a", "b").alias("right_id"), "cosine")
         .groupBy("left_id", "right_id").agg(F.max("cosine").alias("cosine")))

@@ -30,6 +30,12 @@ def test_recall_at_the_threshold_itself(spark, n):
     assert all(v == pytest.approx(cosine[k], abs=1e-9) for k, v in got.items())
 
 
+def test_vectors_of_a_large_table_go_to_few_cells():
+    for n in (50_000, 500_000, 3_000_000):
+        layout = neighbours.Layout.plan(n, 64, 0.7)
+        assert layout.tables <= 16 and n / 128**layout.rotations <= neighbours.LARGE_CELL
+
+
 def test_large_cells_lose_no_pair(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "LARGE_CELL", 7)
     rng = np.random.default_rng(1)
