@@ -1,8 +1,8 @@
-"""Finding codes that stand in several places without sending every place as a row.
+"""Gathering very many small rows by a key, packed into few.
 
-Of the hashed word runs of a corpus, most stand in one place only.  Here they travel packed by
-bucket, many in one row and with bytes that compress well.  The task that gets a bucket
-passes on only what occurs again.
+Hashed word runs of a corpus are more numerous than its words are long.  Here they travel as
+arrays, many in one row and laid out so that they compress well, and each task works on whole
+buckets of them at once.
 """
 
 from __future__ import annotations
@@ -13,58 +13,80 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
-#: Bytes of a code that travel beside its bucket.
-CODE_BYTES = 6
+from pairmatch.llm.wordcodes import mix
 
+Arrays = dict[str, np.ndarray]
+PACKED = "bucket long, data binary"
+#: Small rows that a task packs together.
+PACKED_TOGETHER = 500_000
 
-def repeated_codes(texts: DataFrame, places: Callable[[Iterator[pd.DataFrame]], Iterator[tuple]]) -> DataFrame:
-    """``doc_id``, ``code``, ``pos`` of all places whose code stands in another place too.
 
-    ``places`` turns batches of ``texts`` into (doc_id, code, pos) arrays.  Codes come back
-    renamed, equal ones alike.  A task holds each code of its buckets once, however often it occurs.
+def packed(parts: Iterator[Arrays], key: str, fields: dict[str, str], buckets: int) -> Iterator[pd.DataFrame]:
+    """Rows of ``PACKED``: equal values of ``key`` are in one bucket."""
+    def pack(held):
+        part = {name: np.concatenate([h[name] for h in held]).astype(kind, copy=False) for name, kind in fields.items()}
+        bucket = (mix(part[key].view(np.uint64)) % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
+        order = np.argsort(bucket, kind="stable")
+        edge = np.searchsorted(bucket[order], np.arange(buckets + 1))
+        used = np.flatnonzero(np.diff(edge))
+        # All first bytes, then all second ones and so on: those that hardly differ take no room.
+        planes = [part[name][order].view(np.uint8).reshape(len(order), -1) for name in fields]
+        return pd.DataFrame({"bucket": used, "data": [
+            b"".join(p[edge[i]:edge[i + 1]].T.tobytes() for p in planes) for i in used]})
+
+    held, size = [], 0
+    for part in parts:
+        held.append(part)
+        size += len(part[key])
+        if size >= PACKED_TOGETHER:
+            yield pack(held)
+            held, size = [], 0
+    if size:
+        yield pack(held)
+
+
+def unpacked(batches: Iterator[pd.DataFrame], fields: dict[str, str]) -> Iterator[Arrays]:
+    """The small rows of one bucket after the other."""
+    kinds = [np.dtype(kind) for kind in fields.values()]
+    width = sum(kind.itemsize for kind in kinds)
+
+    def unpack(held):
+        columns = [[] for _ in kinds]
+        for data in held:
+            n, at = len(data) // width, 0
+            for column, kind in zip(columns, kinds):
+                planes = np.frombuffer(data, np.uint8, n * kind.itemsize, at).reshape(kind.itemsize, n)
+                column.append(np.ascontiguousarray(planes.T).view(kind).ravel())
+                at += planes.size
+        return dict(zip(fields, map(np.concatenate, columns)))
+
+    current, held = None, []
+    for batch in batches:
+        for bucket, data in zip(batch.bucket, batch.data):
+            if bucket != current and held:
+                yield unpack(held)
+                held = []
+            current = bucket
+            held.append(data)
+    if held:
+        yield unpack(held)
+
+
+def gathered(rows: DataFrame, places: Callable[[Iterator[pd.DataFrame]], Iterator[Arrays]], key: str,
+             fields: dict[str, str]) -> DataFrame:
+    """What ``places`` makes of ``rows``, packed; ``unpacked`` gives it back with equal keys together.
+
+    ``fields`` names the arrays and their NumPy types; the key takes eight bytes.  A task holds one
+    bucket at a time, a quarter of a partition or less.
     """
-    buckets = 4 * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-    def pack(batches):
-        for doc, code, pos in places(batches):
-            bucket = (code % np.uint64(buckets)).astype(np.int64)
-            order = np.lexsort((pos, doc, bucket))
-            edge = np.searchsorted(bucket[order], np.arange(buckets + 1))
-            used = np.flatnonzero(np.diff(edge))
-            rest = (code // np.uint64(buckets))[order].astype("<u8").view(np.uint8).reshape(-1, 8)[:, :CODE_BYTES]
-            doc, pos = doc[order].astype(np.int64), pos[order].astype(np.int32)
-            cut = lambda x: [x[edge[i]:edge[i + 1]].tobytes() for i in used]
-            yield pd.DataFrame({"bucket": used, "codes": cut(rest), "docs": cut(doc), "places": cut(pos)})
-
-    def unpack(batches):
-        seen = np.zeros(0, dtype=np.uint64)  # sorted, with the first place of each until a second one comes
-        first = np.zeros((0, 2), dtype=np.int64)
-        alone = np.zeros(0, dtype=bool)
-        for batch in batches:
-            raw = np.frombuffer(b"".join(batch.codes), dtype=np.uint8).reshape(-1, CODE_BYTES)
-            codes = np.zeros((len(raw), 8), dtype=np.uint8)
-            codes[:, :CODE_BYTES] = raw
-            of = np.repeat(batch.bucket.to_numpy(), [len(c) // CODE_BYTES for c in batch.codes]).astype(np.uint64)
-            codes = codes.view("<u8").ravel() + (of << np.uint64(8 * CODE_BYTES))
-            place = np.stack((np.frombuffer(b"".join(batch.docs), dtype=np.int64),
-                              np.frombuffer(b"".join(batch.places), dtype=np.int32)), axis=1)
-            order = np.argsort(codes, kind="stable")
-            codes, place = codes[order], place[order]
-            keys, at, often = np.unique(codes, return_index=True, return_counts=True)
-            old = np.searchsorted(seen, keys)
-            known = old < len(seen)
-            known[known] = seen[old[known]] == keys[known]
-            out = np.repeat(known | (often > 1), often)
-            woken = old[known][alone[old[known]]]
-            rows = np.concatenate((place[out], first[woken]))
-            yield pd.DataFrame({"doc_id": rows[:, 0], "code": np.concatenate((codes[out], seen[woken])).view(np.int64),
-                                "pos": rows[:, 1].astype(np.int32)})
-            alone[woken] = False
-            merged = np.concatenate((seen, keys[~known]))
-            order = np.argsort(merged, kind="stable")
-            seen = merged[order]
-            first = np.concatenate((first, place[at[~known]]))[order]
-            alone = np.concatenate((alone, often[~known] == 1))[order]
-
-    packed = texts.mapInPandas(pack, "bucket long, codes binary, docs binary, places binary")
-    return packed.repartition("bucket").mapInPandas(unpack, "doc_id long, code long, pos int")
+    buckets = bucket_count(rows)
+    return together(rows.mapInPandas(lambda batches: packed(places(batches), key, fields, buckets), PACKED))
+
+
+def bucket_count(rows: DataFrame) -> int:
+    return 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def together(rows: DataFrame) -> DataFrame:
+    """Bring the packed rows of each bucket to one task, one bucket after the other."""
+    return rows.repartition("bucket").sortWithinPartitions("bucket")
