@@ -1,13 +1,12 @@
 """Gathering very many small rows by a key, packed into few.
 
-Hashed word runs of a corpus are more numerous than its words are long.  Here they travel as
-arrays, many in one row and laid out so that they compress well, and each task works on whole
-buckets of them at once.
+A corpus has nearly as many hashed word runs as words.  Here they travel as arrays, many in one
+row and laid out so that they compress well, and each task works on whole buckets at once.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -21,7 +20,7 @@ PACKED = "bucket long, data binary"
 PACKED_TOGETHER = 500_000
 
 
-def packed(parts: Iterator[Arrays], key: str, fields: dict[str, str], buckets: int) -> Iterator[pd.DataFrame]:
+def packed(parts: Iterable[Arrays], key: str, fields: dict[str, str], buckets: int) -> Iterator[pd.DataFrame]:
     """Rows of ``PACKED``: equal values of ``key`` are in one bucket."""
     def pack(held):
         part = {name: np.concatenate([h[name] for h in held]).astype(kind, copy=False) for name, kind in fields.items()}
@@ -76,17 +75,13 @@ def gathered(rows: DataFrame, places: Callable[[Iterator[pd.DataFrame]], Iterato
              fields: dict[str, str]) -> DataFrame:
     """What ``places`` makes of ``rows``, packed; ``unpacked`` gives it back with equal keys together.
 
-    ``fields`` names the arrays and their NumPy types; the key takes eight bytes.  A task holds one
-    bucket at a time, a quarter of a partition or less.
+    ``fields`` names the arrays and their NumPy types; the key takes eight bytes.  There are as
+    many buckets as shuffle partitions, and a task holds one at a time.
     """
-    buckets = bucket_count(rows)
+    buckets = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return together(rows.mapInPandas(lambda batches: packed(places(batches), key, fields, buckets), PACKED))
 
 
-def bucket_count(rows: DataFrame) -> int:
-    return 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def together(rows: DataFrame) -> DataFrame:
     """Bring the packed rows of each bucket to one task, one bucket after the other."""
     return rows.repartition("bucket").sortWithinPartitions("bucket")
