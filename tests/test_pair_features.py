@@ -128,6 +128,30 @@ def test_salted_join_equals_plain_join(spark):
     assert pairs.hot_keys(p, "left_id", share_divisor=50, min_bucket_rows=1).where(F.col("left_id") == 7).count() == 1
 
 
+def test_both_sides_read_one_shuffled_copy_of_the_listings(spark, tmp_path):
+    """Also with hot ids, unknown and null ids, and listings that have several rows."""
+    rows = [(7, i) for i in range(200)] + [(i, 3) for i in range(50)] + [(None, 3), (7, None), (7, 5), (900, 901)]
+    p = spark.createDataFrame(rows, "left_id bigint, right_id bigint")
+    spark.createDataFrame([(i, f"n{i}") for i in range(150)] + [(7, "dup"), (3, "dup"), (None, "no id")],
+                          "item_id bigint, name string").write.parquet(f"{tmp_path}/items")
+    items = spark.read.parquet(f"{tmp_path}/items")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = pairs.enrich(p, items, share_divisor=50, min_bucket_rows=1).select(
+            "left_id", "right_id", "l_name", "r_name")
+        got = joined.collect()
+        plan = joined._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert any("ReusedExchange" in line and "hashpartitioning" in line for line in plan.splitlines())
+    names = {}
+    for r in items.where("item_id IS NOT NULL").collect():
+        names.setdefault(r.item_id, []).append(r.name)
+    want = [(a, b, x, y) for a, b in rows for x in names.get(a, [None]) for y in names.get(b, [None])]
+    assert sorted(map(tuple, got), key=str) == sorted(want, key=str)
+
+
 def test_user_feature_through_the_pipeline(spark, small_catalog):
     from pairmatch.operators import pairs
     from pairmatch.operators.features import FeaturePipeline, PairFeature, with_custom
