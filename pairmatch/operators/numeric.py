extract_numeric_attributes: parse each listing once instead of once per attribute

Symptom: On 0.01 GB of tables the query took 5,283 JVM seconds a GB, nearly all in JSON parsing.
Evidence: Spark had moved the parse into the function that runs for every listed attribute, and repeated all of it in a filter that it adds for a plain explode.
Fix: The parsed map is bound once per row before the attributes are looked up, and the outer form of explode, followed by a condition on its rows, needs no added filter.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1218 -> 280 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 79 -> 12 s, peak JVM execution memory of a task 277 -> 277 MB; at 6 GB of input CPU 5843 -> 859 s, shuffle 0.00 -> 0.00 GB, spill 3.37 -> 4.49 GB, read 0.63 -> 0.63 GB, longest task 295 -> 36 s, peak JVM execution memory of a task 973 -> 973 MB; with hot keys, at 1 GB of input CPU 1144 -> 277 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 76 -> 12 s, peak JVM execution memory of a task 277 -> 277 MB.

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pairmatch.functions import json_maps, text, vectors
+from pairmatch.functions.lambdas import let
 from pairmatch.operators.items import ARTICLE_KEY
 from pairmatch.session import run_dir
 from pairmatch.sources import files
@@ -38,8 +39,10 @@ def discover(attributes: DataFrame, order_col: str = "item_id",
     parsed = attributes.select(
         F.struct(F.col(order_col).alias("o"), F.col("attributes").alias("t")).alias("ord"),
         json_maps.parse_attributes(F.col("attributes")).alias("m"),
-    ).where(F.col("m").isNotNull())
-    entries = (parsed.select("ord", F.posexplode(F.map_entries("m")).alias("pos", "e"))
+    )
+    # For a plain explode Spark filters out empty maps first, and parses every row once more for that.
+    # Here the condition on the key drops them.
+    entries = (parsed.select("ord", F.posexplode_outer(F.map_entries("m")).alias("pos", "e"))
                .select("ord", "pos", F.col("e.key").alias("attribute"),
                        F.try_element_at(F.col("e.value"), F.lit(1)).alias("first"))
                .where((F.col("attribute") != F.lit(exclude_key)) & F.col("first").isNotNull())
@@ -94,8 +97,9 @@ def values_vector(attr_map: Column, keys) -> Column:
     if not keys:
         return F.array().cast("array<double>")
     key_array = F.array(*[F.lit(k) for k in keys])
-    return F.transform(key_array, lambda k: F.coalesce(
-        parse_number(F.try_element_at(F.try_element_at(attr_map, k), F.lit(1))), vectors.zero()))
+    # Spark may put the whole parse in place of ``attr_map``; ``let`` keeps it from running once per key.
+    return let(attr_map, lambda m: F.transform(key_array, lambda k: F.coalesce(
+        parse_number(F.try_element_at(F.try_element_at(m, k), F.lit(1))), vectors.zero())))
 
 
 def attribute_list(discovered: DataFrame) -> list:
@@ -105,14 +109,13 @@ def attribute_list(discovered: DataFrame) -> list:
 
 def extract(attributes: DataFrame, keys) -> DataFrame:
     """One row per listing row and listed attribute: ``item_id, attribute, slot, value``."""
-    # The map is parsed in its own projection: inside the per-key lambda a parse would
-    # run once per key.
     parsed = attributes.select("item_id", json_maps.parse_attributes(F.col("attributes")).alias("m"))
     values = values_vector(F.col("m"), keys)
     key_array = F.array(*[F.lit(k) for k in keys]) if keys else F.array().cast("array<string>")
+    # A plain posexplode would compute the values once more to filter out empty lists.
     return (parsed.select("item_id", F.arrays_zip(key_array.alias("attribute"),
                                                      values.alias("value")).alias("z"))
-            .select("item_id", F.posexplode("z").alias("slot", "kv"))
+            .select("item_id", F.posexplode_outer("z").alias("slot", "kv")).where(F.col("kv").isNotNull())
             .select("item_id", F.col("kv.attribute").alias("attribute"),
                     F.col("slot").cast("int"), F.col("kv.value").alias("value")))
 
@@ -164,7 +167,8 @@ def fit(pairs: DataFrame, attributes: DataFrame, discover_from: DataFrame | None
 
 def _entries(rows: DataFrame, key: str, attr_map: str) -> DataFrame:
     """``key``, ``attribute``, ``value`` for all first values that are numbers other than 0."""
-    return (rows.select(key, F.explode(F.map_entries(attr_map)).alias("e"))
+    # Empty maps give a value of 0 here; a plain explode would parse every row once more to find them.
+    return (rows.select(key, F.explode_outer(F.map_entries(attr_map)).alias("e"))
             .select(key, F.col("e.key").alias("attribute"),
                     parse_number(F.try_element_at(F.col("e.value"), F.lit(1))).alias("value"))
             .where("value <> 0"))
