numeric_attribute_cosine: read attribute texts in one parse

Symptom: On 0.01 GB of tables the query took 2,382 JVM seconds a GB, mostly for turning attribute texts into maps.
Evidence: Each text was parsed up to four times and each list of values twice, since Spark computes an expression anew at every place inside nested functions. A slow pass for repeated keys also ran on every row.
Fix: A text is parsed once. The second parse, which tells strings like "[1]" from lists, runs only where such strings may occur, and repeated keys are merged only where there are some.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 852 -> 581 s, shuffle 0.30 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.29 GB, longest task 25 -> 11 s, peak JVM execution memory of a task 277 -> 277 MB; at 6 GB of input CPU 2747 -> 1711 s, shuffle 1.79 -> 1.65 GB, spill 3.37 -> 4.49 GB, read 1.83 -> 1.76 GB, longest task 70 -> 33 s, peak JVM execution memory of a task 973 -> 973 MB; with hot keys, at 1 GB of input CPU 820 -> 620 s, shuffle 0.29 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.29 GB, longest task 22 -> 10 s, peak JVM execution memory of a task 277 -> 277 MB.

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from pairmatch.functions.lambdas import let
+
 RAW_MAP = "map<string,string>"
 STRING_LIST = "array<string>"
 TYPED_MAP = "map<string,variant>"
@@ -22,6 +24,9 @@ TYPED_ENTRY_LIST = "array<struct<key:string,value:string,is_list:boolean>>"
 BARE_NUMBER = r'(?s)\G((?:[^"0-9-]|"(?:[^"\\]|\\.)*+")*+)(-?[0-9][0-9.eE+-]*+)'
 #: Texts without this hold no bare number.
 MAYBE_BARE_NUMBER = r"[:,\[]\s*-?[0-9]"
+#: In texts without this, a value whose text begins like a list is one: no string begins with a
+#: bracket or an escape, and no object stands inside.
+MAYBE_LISTLIKE_STRING = r"""["']\s*[\[\\]|[:,\[]\s*\{"""
 
 
 def exact_numbers(col: Column) -> Column:
@@ -35,30 +40,41 @@ def exact_numbers(col: Column) -> Column:
 def _first_position_last_value(entries: Column, entry_list: str = ENTRY_LIST) -> Column:
     """Map entries with repeated keys collapsed: first position, last value.
 
-    One pass over the entries; the lambdas see only the running list and the current
-    entry, so the parsed map is not recomputed per key.
+    Entries without a repeated key stay as they are.  Otherwise one pass over them; the lambdas
+    see only the running list and the current entry, so the parsed map is not recomputed per key.
     """
     def put(acc: Column, e: Column) -> Column:
         seen = F.exists(acc, lambda x: x["key"] == e["key"])
         replaced = F.transform(acc, lambda x: F.when(x["key"] == e["key"], e).otherwise(x))
         return F.when(seen, replaced).otherwise(F.concat(acc, F.array(e)))
 
-    return F.aggregate(entries, F.array().cast(entry_list), put)
+    return let(entries, lambda es: F.when(F.size(F.array_distinct(es["key"])) == F.size(es), es).otherwise(
+        F.aggregate(es, F.array().cast(entry_list), put)))
 
 
 def parse_categories(col: Column) -> Column:
     """JSON object -> ``map<string,string>`` (level -> name); null if not an object."""
-    raw = F.from_json(exact_numbers(col), RAW_MAP)
-    return F.when(raw.isNull(), F.lit(None)).otherwise(
-        F.map_from_entries(_first_position_last_value(F.map_entries(raw))))
+    return F.map_from_entries(_first_position_last_value(F.map_entries(F.from_json(exact_numbers(col), RAW_MAP))))
 
 
 def _as_list(value: Column, is_list: Column) -> Column:
     """A raw JSON value as a list of strings: a list stays a list, a scalar is wrapped."""
-    parsed = F.from_json(value, STRING_LIST)
-    return (F.when(value.isNull(), F.array().cast(STRING_LIST))
-            .when(is_list & parsed.isNotNull(), parsed)
-            .otherwise(F.array(value)))
+    return F.when(value.isNull(), F.array().cast(STRING_LIST)).otherwise(
+        F.coalesce(F.when(is_list, F.from_json(value, STRING_LIST)), F.array(value)))
+
+
+def _looks_like_list(value: Column) -> Column:
+    return F.coalesce(F.ltrim(value).startswith("["), F.lit(False))
+
+
+def _typed_entries(col: Column) -> Column:
+    """Entries of a JSON object with their raw value and whether it is a list, by a second parse."""
+    raw = F.from_json(col, RAW_MAP)
+    is_list = F.coalesce(
+        F.transform(F.map_values(F.from_json(col, TYPED_MAP)),
+                    lambda v: F.coalesce(F.schema_of_variant(v).startswith("ARRAY"), F.lit(False))),
+        F.transform(F.map_values(raw), _looks_like_list))
+    return F.arrays_zip(F.map_keys(raw).alias("key"), F.map_values(raw).alias("value"), is_list.alias("is_list"))
 
 
 def parse_attributes(col: Column) -> Column:
@@ -66,22 +82,17 @@ def parse_attributes(col: Column) -> Column:
 
     A scalar becomes a one-element list, an empty list stays empty, a JSON null is an
     empty list, and JSON numbers become their text as written.  A string that looks like a list, such
-    as ``"[1]"``, is a scalar: the raw texts don't tell the two apart, so the types come
-    from a second parse.
+    as ``"[1]"``, is a scalar: the raw texts don't tell the two apart, so where one may occur the
+    types come from a second parse.  Every step is nested in the next: Spark runs expressions
+    inside a lambda function anew wherever they stand.
     """
-    col = exact_numbers(col)
-    raw = F.from_json(col, RAW_MAP)
-    is_list = F.coalesce(
-        F.transform(F.map_values(F.from_json(col, TYPED_MAP)),
-                    lambda v: F.coalesce(F.schema_of_variant(v).startswith("ARRAY"), F.lit(False))),
-        F.transform(F.map_values(raw), lambda v: F.coalesce(F.ltrim(v).startswith("["), F.lit(False))))
-    typed = F.arrays_zip(F.map_keys(raw).alias("key"), F.map_values(raw).alias("value"),
-                         is_list.alias("is_list"))
-    entries = F.transform(
-        _first_position_last_value(typed, TYPED_ENTRY_LIST),
-        lambda e: F.struct(e["key"].alias("key"), _as_list(e["value"], e["is_list"]).alias("value")),
-    )
-    return F.when(raw.isNull(), F.lit(None)).otherwise(F.map_from_entries(entries))
+    exact = exact_numbers(col)
+    plain = F.transform(F.map_entries(F.from_json(exact, RAW_MAP)), lambda e: F.struct(
+        e["key"].alias("key"), e["value"].alias("value"), _looks_like_list(e["value"]).alias("is_list")))
+    entries = F.when(col.rlike(MAYBE_LISTLIKE_STRING), _typed_entries(exact)).otherwise(plain)
+    return F.map_from_entries(F.transform(
+        _first_position_last_value(entries, TYPED_ENTRY_LIST),
+        lambda e: F.struct(e["key"].alias("key"), _as_list(e["value"], e["is_list"]).alias("value"))))
 
 
 def combined_text(categories: Column, attributes: Column) -> Column:

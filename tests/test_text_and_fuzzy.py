@@ -91,6 +91,28 @@ def test_parse_attributes_rules(spark):
     assert got[4] == {}
 
 
+def test_strings_that_look_like_lists_stay_strings(spark):
+    # Made-up texts; some are deliberately odd or broken for the test.
+    cases = {
+        '{"a": "[1]", "b": [1]}': {"a": ["[1]"], "b": ["1"]},
+        '{"a": " [1]"}': {"a": [" [1]"]},
+        r'{"a": "\u005b1]", "b": ["x"]}': {"a": ["[1]"], "b": ["x"]},
+        """{'a': '["x"]', 'b': ['x']}""": {"a": ['["x"]'], "b": ["x"]},
+        '{"a": ["[1]", null], "a": "x", "b": {"c": [1]}}': {"a": ["x"], "b": ['{"c":["1"]}']},
+        '{"a": "[x"': None,
+    }
+    df = spark.createDataFrame([(t,) for t in cases], "j string").select("j", json_maps.parse_attributes(F.col("j")).alias("m"))
+    assert {r.j: r.m for r in df.collect()} == cases
+
+
+def test_plain_texts_need_one_parse(spark):
+    """Without list-like strings, the text is parsed once and each list once."""
+    plan = (spark.createDataFrame([("{}",)], "j string").select(json_maps.parse_attributes(F.col("j")).alias("m"))
+            ._jdf.queryExecution().analyzed().toString())
+    plain = plan.partition(" ELSE transform(map_entries(")[2]
+    assert plain.count("from_json(") == 2
+
+
 def test_combined_text_keeps_json_order_and_spaces(spark):
     cats = '{"1":"Дом","2":"Кухня","3":"Ножи"}'
     attrs = '{"Цвет":["Тёмно-синий"],"Вес":["100"],"Артикул":["AB-1"]}'
